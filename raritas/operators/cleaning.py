@@ -57,8 +57,9 @@ def numeric_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggs = []
     for c in cols:
         v = F.col(c)
-        is_num = v.rlike(DECIMAL_PATTERN)
-        as_double = F.when(is_num, v.try_cast("double"))
+        parsed = v.try_cast("double")
+        is_num = v.rlike(DECIMAL_PATTERN) & (F.abs(parsed) < F.lit(float("inf")))
+        as_double = F.when(is_num, parsed)
         aggs += [
             F.count(v).alias(f"{c}__n"),
             F.coalesce(F.bool_and(F.when(v.isNotNull(), is_num)), F.lit(False)).alias(f"{c}__num"),

@@ -186,39 +186,71 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
-def correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson matrix in long form over pairwise-complete rows.
+def _pair_moments(shift: list[float], k: int):
+    """Per-partition pairwise-complete moments of ``k`` shifted columns.
 
-    ``r = regr_sxy / sqrt(regr_sxx * regr_syy)``: the ``regr_*`` aggregates
-    skip rows where either value is null and use a stable one-pass update,
-    so a constant column gives exactly zero variance and a null ``r``.
-    All pairs come from one aggregate over the table.
+    For every pair i <= j over rows where both values are present: n, sums,
+    sums of squares and the cross product, as one long-form row per pair.
+    The work is three k x k matrix products per Arrow batch.
     """
-    vals = {c: _present(df, c).cast("double") for c in cols}
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            # regr_syy(y, x) is the co-moment of y, regr_sxx(y, x) that of x.
-            aggs += [F.regr_sxy(vals[a], vals[b]).alias(f"sab_{i}_{j}"),
-                     F.regr_syy(vals[a], vals[b]).alias(f"saa_{i}_{j}"),
-                     F.regr_sxx(vals[a], vals[b]).alias(f"sbb_{i}_{j}")]
-            pairs.append((i, j))
-    wide = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        denom = F.col(f"saa_{i}_{j}") * F.col(f"sbb_{i}_{j}")
-        r = F.when(denom > 0, F.col(f"sab_{i}_{j}") / F.sqrt(denom))
-        if i == j:
-            r = F.when(denom > 0, F.lit(1.0))
-        else:
-            r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
-        structs.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                                r.alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("col_a"),
-                                    F.lit(cols[i]).alias("col_b"), r.alias("r")))
-    return _long(wide, structs)
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        n = np.zeros((k, k))
+        s = np.zeros((k, k))
+        q = np.zeros((k, k))
+        p = np.zeros((k, k))
+        for batch in batches:
+            x = batch.to_numpy(dtype="float64", na_value=np.nan)
+            m = ~np.isnan(x)
+            d = np.where(m, x - np.asarray(shift), 0.0)
+            mf = m.astype("float64")
+            n += mf.T @ mf
+            s += d.T @ mf
+            q += (d * d).T @ mf
+            p += d.T @ d
+        iu, ju = np.triu_indices(k)
+        yield pd.DataFrame({"i": iu.astype("int32"), "j": ju.astype("int32"),
+                            "n": n[iu, ju], "sa": s[iu, ju], "sb": s[ju, iu],
+                            "saa": q[iu, ju], "sbb": q[ju, iu], "sab": p[iu, ju]})
+    return run
+
+
+def correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Pearson matrix in long form (col_a, col_b, r) over pairwise-complete rows.
+
+    One cheap aggregate finds each column's minimum; every task then sums the
+    moments of its rows shifted by those minimums (three k x k matrix
+    products with NumPy), and a groupBy over the k^2 pairs adds the task
+    partials.  Shifting by a value of the column keeps the sums small and
+    makes a constant column's variance exactly zero, so its ``r`` is null.
+    Rows never leave their task; only k^2 partial sums per task shuffle.
+    """
+    cols = list(cols)
+    k = len(cols)
+    vals = df.select(*[_present(df, c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    mins = vals.agg(*[F.min(f"c{i}").alias(f"c{i}") for i in range(k)]).first()
+    shift = [float(mins[i]) if mins[i] is not None else 0.0 for i in range(k)]
+    schema = "i int, j int, n double, sa double, sb double, saa double, sbb double, sab double"
+    partial = vals.mapInPandas(_pair_moments(shift, k), schema)
+    tot = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in
+                                          ("n", "sa", "sb", "saa", "sbb", "sab")])
+    n = F.col("n")
+    var_a = F.col("saa") - F.col("sa") * F.col("sa") / n
+    var_b = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    # A variance that is only rounding noise of the sums counts as zero.
+    tiny = lambda v, sq: v <= F.lit(1e-12) * sq
+    defined = (n >= 2) & ~tiny(var_a, F.col("saa")) & ~tiny(var_b, F.col("sbb"))
+    r = F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b))))
+    r = F.when(F.col("i") == F.col("j"), F.when(defined, F.lit(1.0))).otherwise(r)
+    names = F.array(*[F.lit(c) for c in cols])
+    upper = tot.select(names[F.col("i")].alias("col_a"), names[F.col("j")].alias("col_b"),
+                       r.alias("r"))
+    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    return upper.unionByName(lower)
 
 
 def strong_pairs(corr: DataFrame, min_abs: float = 0.7) -> DataFrame:
@@ -239,8 +271,13 @@ def column_profile(df: DataFrame, token_cols: Sequence[str], imbalance_pct: floa
     tokens = set(token_cols)
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(cols):
-        aggs += [F.count_if(_missing(df, c)).alias(f"m{i}"),
-                 F.count_distinct(_present(df, c)).alias(f"d{i}")]
+        aggs.append(F.count_if(_missing(df, c)).alias(f"m{i}"))
+        if c in tokens:
+            # 0/1 columns: the distinct count follows from the zero and one
+            # counts, which avoids one distinct aggregation per token column.
+            aggs.append(F.count_if(~F.col(f"`{c}`").isin(0, 1)).alias(f"x{i}"))
+        else:
+            aggs.append(F.count_distinct(_present(df, c)).alias(f"d{i}"))
         if _is_numeric(df, c):
             aggs.append(F.count_if(F.col(f"`{c}`") == 0).alias(f"z{i}"))
         if c in tokens:
@@ -249,7 +286,12 @@ def column_profile(df: DataFrame, token_cols: Sequence[str], imbalance_pct: floa
     n = F.col("_n")
     structs = []
     for i, c in enumerate(cols):
-        m, d = F.col(f"m{i}"), F.col(f"d{i}")
+        m = F.col(f"m{i}")
+        if c in tokens:
+            d = F.when(F.col(f"x{i}") > 0, F.lit(None)).otherwise(
+                (F.col(f"z{i}") > 0).cast("long") + (F.col(f"o{i}") > 0).cast("long"))
+        else:
+            d = F.col(f"d{i}")
         z = F.col(f"z{i}") if _is_numeric(df, c) else F.lit(None).cast("bigint")
         zpct = F.when(n > 0, z * 100.0 / n)
         alerts = [F.when(d == 1, F.lit("constant")),
