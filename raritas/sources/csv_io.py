@@ -22,8 +22,12 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+#: Unquoted empty fields are null and quoted empty fields are ''.  Spark maps
+#: any field equal to the reader's null marker to null, so the marker is a
+#: control character that never appears in the data instead of ''.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0001",
     "escape": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
@@ -48,9 +52,16 @@ def write_csv(df: DataFrame, path: str, max_rows_per_file: int | None = None) ->
     return True
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headed CSV written by :func:`write_csv` (all text without schema)."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             blank_as_null: bool = False) -> DataFrame:
+    """Read headed CSV written by :func:`write_csv` (all text without schema).
+
+    By default the round trip is exact (null stays null, '' stays '');
+    ``blank_as_null`` reads every blank cell as null instead.
+    """
     reader = spark.read.options(**CSV_READ_OPTIONS)
+    if blank_as_null:
+        reader = reader.option("nullValue", "")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -76,7 +87,7 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         raise FileNotFoundError(f"published table {name!r} does not exist under {root}")
-    return read_csv(spark, path)
+    return read_csv(spark, path, blank_as_null=True)
 
 
 def sheet_table(grid: DataFrame, sheet: str | None = None,

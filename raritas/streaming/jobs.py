@@ -8,6 +8,8 @@ stopped; running it on a fresh folder rebuilds from all landed files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,8 +52,11 @@ def fetch_summary_stream(spark: SparkSession, source: str, out: str,
     states = current(spark, f"{out}/targets", TARGET, ATTEMPT_ORDER, FETCH_LOG_SCHEMA)
     summary = assets.fetch_summary_from_states(
         states.select(F.struct(*[F.col(c) for c in FETCH_LOG_SCHEMA.fieldNames()]).alias("last")))
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
-    return spark.read.parquet(f"{out}/summary")
+    # Each refresh writes its own folder, so readers of an earlier summary
+    # keep a consistent table.
+    path = f"{out}/summaries/{uuid.uuid4().hex}"
+    summary.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def stream_image_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
