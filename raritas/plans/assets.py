@@ -139,3 +139,65 @@ def build_card_metadata(spark: SparkSession, root: str) -> DataFrame:
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     meta.write.mode("overwrite").parquet(f"{out}/metadata")
     return spark.read.parquet(f"{out}/metadata")
+
+
+def fetch_card_images(spark: SparkSession, root: str, timeout: float = 10.0,
+                      tasks: int = 8) -> DataFrame:
+    """Fetch every pending image (10 s timeout) into a run store; one attempt row each."""
+    from raritas.operators.images import fetch_images
+    out = run_folder(spark, "fetch_card_images")
+    attempts = fetch_images(pending_image_fetches(spark, root), f"{_local(out)}/store",
+                            timeout=timeout, tasks=tasks)
+    attempts.write.mode("overwrite").parquet(f"{out}/attempts")
+    return spark.read.parquet(f"{out}/attempts")
+
+
+def make_thumbnails(spark: SparkSession, root: str) -> DataFrame:
+    """Thumbnails of the stored images of the manifest, from ``<root>/image_store``.
+
+    Normal and large images are resampled to 146 x 204; small ones pass
+    through.  Without a store folder next to the tables there is nothing to
+    resample and the result is empty.
+    """
+    from raritas.operators.images import make_thumbnails as resize
+    from raritas.operators.images import read_store_images
+    targets = manifest(spark, root).where(F.col("path").isNotNull())
+    images = read_store_images(spark, f"{root.rstrip('/')}/image_store", targets)
+    return resize(images)
+
+
+def sync_card_images(spark: SparkSession, root: str, timeout: float = 10.0,
+                     tasks: int = 8) -> DataFrame:
+    """Bring the image store up to date and summarise the whole fetch log.
+
+    Builds the manifest, skips stored files, fetches the rest into the run's
+    store, resamples what was fetched, appends the attempts to the fetch log
+    and returns the summary over the log including this run.
+    """
+    from raritas.operators.images import fetch_images, make_thumbnails as resize
+    from raritas.operators.images import read_store_images
+    out = run_folder(spark, "sync_card_images")
+    store = f"{_local(out)}/store"
+    wanted = manifest(spark, root).where(F.col("url").isNotNull() & F.col("path").isNotNull())
+    pending = wanted.join(assets.stored_paths(image_files(spark, root)), "path", "left_anti")
+    attempts = fetch_images(pending, store, timeout=timeout, tasks=tasks)
+    attempts.write.mode("overwrite").parquet(f"{out}/attempts")
+    attempts = spark.read.parquet(f"{out}/attempts")
+    fetched = attempts.where(F.col("outcome") == "fetched").select("path", "image_size")
+    resize(read_store_images(spark, store, fetched)) \
+        .write.mode("overwrite").parquet(f"{out}/thumbnails")
+    log = fetch_log(spark, root)
+    next_id = log.agg(F.coalesce(F.max("attempt_id"), F.lit(0)).alias("m"))
+    new_rows = attempts.crossJoin(next_id).select(
+        (F.col("m") + F.monotonically_increasing_id() + 1).alias("attempt_id"), "print_id",
+        "face_name", "image_size", "url", "path", "outcome",
+        "http_status", "error", "bytes", "attempted_at")
+    log.unionByName(new_rows).write.mode("overwrite").parquet(f"{out}/fetch_log")
+    summary = assets.fetch_summary(spark.read.parquet(f"{out}/fetch_log"))
+    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    return spark.read.parquet(f"{out}/summary")
+
+
+def _local(uri: str) -> str:
+    """A file-system path for Python file IO on executors (shared mount)."""
+    return uri[len("file:"):] if uri.startswith("file:") else uri
