@@ -22,7 +22,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 
-from raritas.ml.model import with_label
+from raritas.ml.model import spread, with_label
 from raritas.ml.scaling import UnitRangeScaler, scaled_names
 
 SEED = 42
@@ -93,7 +93,7 @@ def cross_validate(train: DataFrame, features: Sequence[str], cands: Sequence[Ca
     """Mean fold accuracy of each candidate; ``train`` carries a ``fold`` column."""
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="accuracy")
-    data = with_label(train).cache()
+    data = spread(with_label(train)).cache()
     try:
         scores = []
         for c in cands:

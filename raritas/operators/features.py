@@ -109,8 +109,10 @@ class TokenVocabulary:
         columns would share a name (Spark resolves names ignoring case).
         """
         frame = fit_vocabulary_frame(rows)
+        # orderBy + limit plans as one distributed top-k job, bounded by
+        # max_tokens + 1 rows however large the input.
         collected = frame.select("family", "token", "family_rank") \
-            .limit(max_tokens + 1).collect()
+            .orderBy("family_rank", "token").limit(max_tokens + 1).collect()
         if len(collected) > max_tokens:
             raise ValueError(f"token vocabulary exceeds {max_tokens} entries")
         order = {fam: i for i, (fam, _) in enumerate(TOKEN_FAMILIES)}

@@ -270,6 +270,7 @@ def column_profile(df: DataFrame, token_cols: Sequence[str], imbalance_pct: floa
     cols = df.columns
     tokens = set(token_cols)
     aggs = [F.count(F.lit(1)).alias("_n")]
+    distinct_aggs = []
     for i, c in enumerate(cols):
         aggs.append(F.count_if(_missing(df, c)).alias(f"m{i}"))
         if c in tokens:
@@ -277,12 +278,17 @@ def column_profile(df: DataFrame, token_cols: Sequence[str], imbalance_pct: floa
             # counts, which avoids one distinct aggregation per token column.
             aggs.append(F.count_if(~F.col(f"`{c}`").isin(0, 1)).alias(f"x{i}"))
         else:
-            aggs.append(F.count_distinct(_present(df, c)).alias(f"d{i}"))
+            distinct_aggs.append(F.count_distinct(_present(df, c)).alias(f"d{i}"))
         if _is_numeric(df, c):
             aggs.append(F.count_if(F.col(f"`{c}`") == 0).alias(f"z{i}"))
         if c in tokens:
             aggs.append(F.count_if(F.col(f"`{c}`") == 1).alias(f"o{i}"))
+    # Distinct counts expand every row once per counted column; keeping them
+    # in their own aggregate keeps the wide counts out of that expansion.
+    # Both results are single rows, so the cross join is of two rows.
     wide = df.agg(*aggs)
+    if distinct_aggs:
+        wide = wide.crossJoin(df.agg(*distinct_aggs))
     n = F.col("_n")
     structs = []
     for i, c in enumerate(cols):

@@ -49,7 +49,7 @@ def class_quotas(counts: Mapping, test_share: float) -> dict:
 
 
 def class_counts(df: DataFrame, label: str) -> dict:
-    rows = df.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
+    rows = df.groupBy(label).count().orderBy(label).limit(MAX_CLASSES + 1).collect()
     if len(rows) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} classes in {label!r}")
     return {r[label]: r["count"] for r in rows}

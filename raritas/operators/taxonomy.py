@@ -83,7 +83,8 @@ class TermSets:
 
     @classmethod
     def from_taxonomy(cls, taxonomy: DataFrame, max_terms: int = MAX_TERMS) -> "TermSets":
-        rows = taxonomy.select("kind", "term").distinct().limit(max_terms + 1).collect()
+        rows = taxonomy.select("kind", "term").distinct().orderBy("kind", "term") \
+            .limit(max_terms + 1).collect()
         if len(rows) > max_terms:
             raise ValueError(f"taxonomy holds more than {max_terms} terms")
         pick = lambda k: tuple(sorted({r["term"] for r in rows if r["kind"] == k}))
