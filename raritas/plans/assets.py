@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from raritas.operators import assets, taxonomy
 from raritas.operators.catalog import with_defaults
 from raritas.operators.versions import latest_printings
-from raritas.plans.printings import eligible_printings, term_sets
+from raritas.plans.printings import eligible_printings, manifest_columns, term_sets
 from raritas.functions.columns import head_token_count, release_year, word_count
 from raritas.session import run_folder
 from raritas.sources.tables import read_table
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
-    named = eligible_printings(spark, root).where(F.col("name").isNotNull())
+    named = eligible_printings(spark, root, manifest_columns()).where(F.col("name").isNotNull())
     return assets.asset_manifest(named)
 
 
@@ -58,7 +58,7 @@ def validate_card_records(spark: SparkSession, root: str) -> DataFrame:
     Also writes the kept printings and a quarantine of the rejected ones with
     their reason below the run folder.
     """
-    eligible = eligible_printings(spark, root)
+    eligible = eligible_printings(spark, root, [*manifest_columns(), "released_at"])
     reasons = assets.reject_reasons(eligible, assets.asset_manifest(
         eligible.where(F.col("name").isNotNull())), image_files(spark, root))
     out = run_folder(spark, "validate_card_records")
@@ -132,9 +132,12 @@ def _joined(c: str):
 
 def build_card_metadata(spark: SparkSession, root: str) -> DataFrame:
     """The 13-column card metadata (keyed by print_id), plus a written quarantine."""
+    raw = read_table(spark, root, "card_printings")
+    # Of each face only its name and URIs are used; the rest is not scanned.
+    raw = raw.select(*[c for c in raw.columns if c != "card_faces"], manifest_columns()[-1])
     meta, quarantine = card_metadata_from(
-        read_table(spark, root, "card_printings"), read_table(spark, root, "type_catalogs"),
-        image_files(spark, root), term_sets(spark, root))
+        raw, read_table(spark, root, "type_catalogs"), image_files(spark, root),
+        term_sets(spark, root))
     out = run_folder(spark, "build_card_metadata")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     meta.write.mode("overwrite").parquet(f"{out}/metadata")

@@ -21,12 +21,37 @@ def printings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "card_printings")
 
 
-def current_printings(spark: SparkSession, root: str) -> DataFrame:
-    return latest_printings(printings(spark, root))
+#: Columns every version merge needs: the key and the version order.
+VERSION_COLUMNS = ("print_id", "updated_at", "landed_at")
 
 
-def eligible_printings(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.filter_eligible(current_printings(spark, root))
+def current_printings(spark: SparkSession, root: str, cols=None) -> DataFrame:
+    """Latest version of each printing, carrying only ``cols`` (default: all).
+
+    The merge packs the carried columns into one aggregate value, which the
+    Parquet scan cannot see through; projecting first keeps long rules texts
+    and nested faces out of the scan when a job does not need them.
+    """
+    raw = printings(spark, root)
+    if cols is not None:
+        extra = [c for c in cols if isinstance(c, str) and c not in VERSION_COLUMNS]
+        exprs = [c for c in cols if not isinstance(c, str)]
+        raw = raw.select(*VERSION_COLUMNS, *extra, *exprs)
+    return latest_printings(raw)
+
+
+def eligible_printings(spark: SparkSession, root: str, cols=None) -> DataFrame:
+    """Current printings in English that are not art series (lang/layout kept)."""
+    if cols is not None:
+        cols = ["lang", "layout", *cols]
+    return catalog.filter_eligible(current_printings(spark, root, cols))
+
+
+def manifest_columns() -> list:
+    """Columns the image manifest reads; of each face only name and URIs are scanned."""
+    faces = F.arrays_zip(F.col("card_faces.name").alias("name"),
+                         F.col("card_faces.image_uris").alias("image_uris")).alias("card_faces")
+    return ["name", "set", "collector_number", "image_uris", faces]
 
 
 def term_sets(spark: SparkSession, root: str) -> taxonomy.TermSets:
@@ -46,7 +71,7 @@ def printing_version_history(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_eligible_printings(spark: SparkSession, root: str) -> DataFrame:
     """English printings that are not art-series layouts (latest versions)."""
-    return eligible_printings(spark, root).select(
+    return eligible_printings(spark, root, ["name", "set", "collector_number"]).select(
         "print_id", "name", "set", "collector_number", "layout")
 
 
@@ -61,7 +86,8 @@ def apply_card_defaults(spark: SparkSession, root: str) -> DataFrame:
 
 def card_text_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Release year, rules-text words, head pieces and colour count."""
-    return catalog.text_metrics(current_printings(spark, root))
+    return catalog.text_metrics(current_printings(
+        spark, root, ["released_at", "oracle_text", "type_line", "colors"]))
 
 
 def count_eligible_printings(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +109,8 @@ def tag_type_lines(spark: SparkSession, root: str) -> DataFrame:
     """Supertypes, types and subtypes of every current printing's type line."""
     terms = term_sets(spark, root)
     tagged = taxonomy.tag_type_line(
-        current_printings(spark, root).select("print_id", "type_line"), "type_line", terms)
+        current_printings(spark, root, ["type_line"]).select("print_id", "type_line"),
+        "type_line", terms)
     return tagged.select("print_id", "supertypes", "types", "subtypes")
 
 
@@ -91,7 +118,7 @@ def unknown_type_terms(spark: SparkSession, root: str) -> DataFrame:
     """Type-line words the catalogs do not know, by part, with printing counts."""
     terms = term_sets(spark, root)
     return taxonomy.unknown_words(
-        current_printings(spark, root).select("print_id", "type_line"),
+        current_printings(spark, root, ["type_line"]).select("print_id", "type_line"),
         "type_line", terms, "print_id")
 
 
