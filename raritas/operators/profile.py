@@ -289,32 +289,33 @@ def column_profile(df: DataFrame, token_cols: Sequence[str], imbalance_pct: floa
     wide = df.agg(*aggs)
     if distinct_aggs:
         wide = wide.crossJoin(df.agg(*distinct_aggs))
-    n = F.col("_n")
+    # One small struct per column; shares and alerts are then computed once
+    # over the long form instead of once per column.
+    none = F.lit(None).cast("bigint")
     structs = []
     for i, c in enumerate(cols):
-        m = F.col(f"m{i}")
         if c in tokens:
-            d = F.when(F.col(f"x{i}") > 0, F.lit(None)).otherwise(
-                (F.col(f"z{i}") > 0).cast("long") + (F.col(f"o{i}") > 0).cast("long"))
+            d = F.when(F.col(f"x{i}") == 0, (F.col(f"z{i}") > 0).cast("long")
+                       + (F.col(f"o{i}") > 0).cast("long"))
         else:
             d = F.col(f"d{i}")
-        z = F.col(f"z{i}") if _is_numeric(df, c) else F.lit(None).cast("bigint")
-        zpct = F.when(n > 0, z * 100.0 / n)
-        alerts = [F.when(d == 1, F.lit("constant")),
-                  F.when(m > 0, F.lit("missing")),
-                  F.when((d == n - m) & (d > 1), F.lit("unique")),
-                  F.when(zpct > zeros_alert_pct, F.lit("zeros"))]
-        if c in tokens:
-            alerts.append(F.when((n > 0) & (F.col(f"o{i}") * 100.0 / n < imbalance_pct),
-                                 F.lit("imbalance")))
         structs.append(F.struct(
-            F.lit(c).alias("column_name"), n.cast("bigint").alias("rows"),
-            m.cast("bigint").alias("missing"),
-            F.when(n > 0, m * 100.0 / n).alias("missing_pct"),
-            d.cast("bigint").alias("distinct"), z.cast("bigint").alias("zeros"),
-            zpct.alias("zeros_pct"),
-            F.array_sort(F.filter(F.array(*alerts), lambda x: x.isNotNull())).alias("alerts")))
-    return _long(wide, structs)
+            F.lit(c).alias("column_name"), F.col(f"m{i}").cast("bigint").alias("missing"),
+            d.cast("bigint").alias("distinct"),
+            (F.col(f"z{i}") if _is_numeric(df, c) else none).cast("bigint").alias("zeros"),
+            (F.col(f"o{i}") if c in tokens else none).cast("bigint").alias("ones")))
+    long = wide.select(F.col("_n").cast("bigint").alias("rows"), F.inline(F.array(*structs)))
+    n, m, d, z = F.col("rows"), F.col("missing"), F.col("distinct"), F.col("zeros")
+    zpct = F.when(n > 0, z * 100.0 / n)
+    alerts = F.array(
+        F.when(d == 1, F.lit("constant")), F.when(m > 0, F.lit("missing")),
+        F.when((d == n - m) & (d > 1), F.lit("unique")),
+        F.when(zpct > zeros_alert_pct, F.lit("zeros")),
+        F.when((n > 0) & (F.col("ones") * 100.0 / n < imbalance_pct), F.lit("imbalance")))
+    return long.select(
+        "column_name", "rows", "missing", F.when(n > 0, m * 100.0 / n).alias("missing_pct"),
+        "distinct", "zeros", zpct.alias("zeros_pct"),
+        F.array_sort(F.filter(alerts, lambda x: x.isNotNull())).alias("alerts"))
 
 
 def imbalanced_flags(df: DataFrame, cols: Sequence[str], max_pct: float = 5.0) -> DataFrame:
