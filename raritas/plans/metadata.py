@@ -102,7 +102,9 @@ def sample_metadata_rows(spark: SparkSession, root: str, n: int = 10,
 def export_metadata_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the metadata as CSV with a header and read it back unchanged."""
     out = f"{run_folder(spark, 'export_metadata_csv')}/card_metadata_csv"
-    write_csv(metadata(spark, root), out)
+    if not write_csv(metadata(spark, root), out):
+        # Nothing to export: earlier output is kept and this run has none.
+        return spark.createDataFrame([], METADATA_SCHEMA)
     return read_csv(spark, out, METADATA_SCHEMA)
 
 

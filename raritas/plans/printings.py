@@ -8,9 +8,11 @@ greatest landed_at), computed by the map-side-combined merge in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from raritas.functions.columns import ordinal
+
 from raritas.operators import catalog, taxonomy
 from raritas.operators.versions import latest_printings, version_history
 from raritas.session import run_folder
@@ -122,8 +124,22 @@ def unknown_type_terms(spark: SparkSession, root: str) -> DataFrame:
         "type_line", terms, "print_id")
 
 
+def set_rarity_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Current eligible printings per set and rarity class, with the class share of the set.
+
+    Shows which sets carry the rare classes a model sees least.  Rarity values
+    outside the six classes form one group with a null code.  The per-set
+    total is a window over the small (set, class) table, not over printings.
+    """
+    current = eligible_printings(spark, root, ["set", "rarity"])
+    counts = current.groupBy("set", ordinal("rarity").alias("rarity_numeric")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("printings"))
+    total = F.sum("printings").over(Window.partitionBy("set"))
+    return counts.withColumn("share", F.col("printings") / total)
+
+
 __all__ = [
     "latest_card_printings", "printing_version_history", "filter_eligible_printings",
     "apply_card_defaults", "card_text_metrics", "count_eligible_printings",
-    "build_type_taxonomy", "tag_type_lines", "unknown_type_terms", "F",
+    "build_type_taxonomy", "tag_type_lines", "unknown_type_terms", "set_rarity_mix", "F",
 ]

@@ -314,3 +314,27 @@ def test_numeric_profile(spark):
            for r in numeric_profile(df, ["a", "b", "c", "d"]).collect()}
     assert got == {"a": (2, True, True), "b": (2, False, False), "c": (2, False, False),
                    "d": (0, False, False)}
+
+
+def test_list_assets_reads_no_content(spark, scratch):
+    import os
+    from raritas.sources.store import list_assets
+    for rel, size in [("Oak Elder/s_1.jpg", 5), ("Sun  Moon/s_2_Moon.jpg", 0), ("x/y/z.png", 3)]:
+        os.makedirs(os.path.dirname(f"{scratch}/{rel}"), exist_ok=True)
+        with open(f"{scratch}/{rel}", "wb") as fh:
+            fh.write(b"a" * size)
+    listed = list_assets(spark, scratch)
+    got = {r["path"]: r["length"] for r in listed.collect()}
+    assert got.get("Oak Elder/s_1.jpg") == 5 and got.get("x/y/z.png") == 3
+    plan = listed._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_taxonomy_documents_round_trip(spark, sf001, scratch):
+    from raritas.operators.taxonomy import build_taxonomy, taxonomy_documents
+    from raritas.sources.store import read_taxonomy_documents
+    from raritas.sources.tables import read_table
+    tax = build_taxonomy(read_table(spark, sf001, "type_catalogs"))
+    taxonomy_documents(tax).write.mode("overwrite").json(f"{scratch}/docs")
+    back = read_taxonomy_documents(spark, f"{scratch}/docs")
+    assert sorted(back.collect()) == sorted(tax.select("kind", "category", "term").collect())
