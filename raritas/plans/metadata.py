@@ -109,7 +109,7 @@ def export_metadata_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Kept feature rows with a known label, and the count of unknown-label rows."""
+    """Kept feature rows with a known label, and all kept rows."""
     rows = prepare_rows(metadata(spark, root))
     return rows.where(F.col("rarity_numeric").isNotNull()), rows
 
