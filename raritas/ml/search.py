@@ -4,14 +4,15 @@ Candidates are random forest, decision tree, logistic regression and
 Gaussian naive Bayes, each with and without unit-range scaling, over a small
 seeded grid.  Each candidate family is one MLlib ``CrossValidator`` using the
 precomputed stratified ``fold`` column, so folds are identical for every
-candidate and independent of partitioning.  Fits of one grid run in parallel
-threads; each fit is itself a distributed Spark job.
+candidate and independent of partitioning.  Candidates are cross-validated
+from parallel threads; each fit is itself a distributed Spark job.
 """
 
 from __future__ import annotations
 
 import random
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -39,12 +40,13 @@ class Candidate:
 def _classifier(family: str):
     if family == "random_forest":
         return RandomForestClassifier(labelCol="label", featuresCol="features", seed=SEED,
-                                      maxBins=128, impurity="gini", bootstrap=True)
+                                      maxBins=64, impurity="gini", bootstrap=True,
+                                      maxMemoryInMB=1024)
     if family == "decision_tree":
         return DecisionTreeClassifier(labelCol="label", featuresCol="features", seed=SEED,
-                                      maxBins=128)
+                                      maxBins=64)
     if family == "logistic_regression":
-        return LogisticRegression(labelCol="label", featuresCol="features", maxIter=50)
+        return LogisticRegression(labelCol="label", featuresCol="features", maxIter=30)
     if family == "naive_bayes":
         return NaiveBayes(labelCol="label", featuresCol="features", modelType="gaussian")
     raise ValueError(f"unknown family {family!r}")
@@ -52,9 +54,9 @@ def _classifier(family: str):
 
 #: Settings each family may take; the search draws a seeded budget of them.
 SETTING_SPACE = {
-    "random_forest": {"numTrees": [20, 50, 100], "maxDepth": [6, 10, 12],
+    "random_forest": {"numTrees": [20, 40], "maxDepth": [6, 8],
                       "featureSubsetStrategy": ["0.2", "0.5", "sqrt"]},
-    "decision_tree": {"maxDepth": [4, 8, 12], "minInstancesPerNode": [1, 2, 5]},
+    "decision_tree": {"maxDepth": [4, 6, 8], "minInstancesPerNode": [1, 2, 5]},
     "logistic_regression": {"regParam": [0.0, 0.01, 0.1], "elasticNetParam": [0.0, 0.5]},
     "naive_bayes": {"smoothing": [1.0]},
 }
@@ -89,21 +91,24 @@ def candidate_pipeline(c: Candidate, features: Sequence[str]) -> Pipeline:
 
 
 def cross_validate(train: DataFrame, features: Sequence[str], cands: Sequence[Candidate],
-                   parallelism: int = 4) -> list[tuple[Candidate, float]]:
+                   parallelism: int = 8) -> list[tuple[Candidate, float]]:
     """Mean fold accuracy of each candidate; ``train`` carries a ``fold`` column."""
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="accuracy")
     data = spread(with_label(train)).cache()
+
+    def score(c: Candidate) -> tuple[Candidate, float]:
+        cv = CrossValidator(estimator=candidate_pipeline(c, features),
+                            estimatorParamMaps=ParamGridBuilder().build(), evaluator=evaluator,
+                            foldCol="fold", numFolds=5, parallelism=1, seed=SEED,
+                            collectSubModels=False)
+        return c, float(cv.fit(data).avgMetrics[0])
+
+    # Each candidate is a chain of small Spark jobs; running candidates from
+    # several threads lets the scheduler overlap them.
     try:
-        scores = []
-        for c in cands:
-            pipe = candidate_pipeline(c, features)
-            cv = CrossValidator(estimator=pipe, estimatorParamMaps=ParamGridBuilder().build(),
-                                evaluator=evaluator, foldCol="fold", numFolds=5, parallelism=parallelism,
-                                seed=SEED, collectSubModels=False)
-            model = cv.fit(data)
-            scores.append((c, float(model.avgMetrics[0])))
-        return scores
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            return list(pool.map(score, cands))
     finally:
         data.unpersist()
 
