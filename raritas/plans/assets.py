@@ -91,16 +91,22 @@ METADATA_COLUMNS = ("image_paths", "cmc", "collector_number", "num_colors", "col
 
 
 def card_metadata_from(raw: DataFrame, catalogs: DataFrame, files: DataFrame,
-                       terms: taxonomy.TermSets | None = None) -> tuple[DataFrame, DataFrame]:
+                       terms: taxonomy.TermSets | None = None,
+                       work: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Raw printings, catalogs and listing -> (13-column metadata, quarantine).
 
     Metadata rows carry ``print_id`` as key.  The quarantine holds each
-    rejected printing with its reason.
+    rejected printing with its reason.  With a ``work`` folder, the current
+    eligible printings are written there once and read back, so the version
+    merge is not recomputed by each branch (manifest, checks, flattening).
     """
     if terms is None:
         terms = taxonomy.TermSets.from_taxonomy(taxonomy.build_taxonomy(catalogs))
     from raritas.operators.catalog import filter_eligible
     current = filter_eligible(latest_printings(raw))
+    if work is not None:
+        current.write.mode("overwrite").parquet(f"{work}/current_printings")
+        current = raw.sparkSession.read.parquet(f"{work}/current_printings")
     mani = assets.asset_manifest(current.where(F.col("name").isNotNull()))
     reasons = assets.reject_reasons(current, mani, files)
     paths = assets.resolve_paths(mani, files).select("print_id", "image_paths")
@@ -135,10 +141,10 @@ def build_card_metadata(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "card_printings")
     # Of each face only its name and URIs are used; the rest is not scanned.
     raw = raw.select(*[c for c in raw.columns if c != "card_faces"], manifest_columns()[-1])
+    out = run_folder(spark, "build_card_metadata")
     meta, quarantine = card_metadata_from(
         raw, read_table(spark, root, "type_catalogs"), image_files(spark, root),
-        term_sets(spark, root))
-    out = run_folder(spark, "build_card_metadata")
+        term_sets(spark, root), work=out)
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     meta.write.mode("overwrite").parquet(f"{out}/metadata")
     return spark.read.parquet(f"{out}/metadata")
