@@ -1,7 +1,7 @@
 """Self-test and alerting for the rarity model job.
 
 ``self_test`` runs the library's own health checks (the metric, validation
-and scoring contracts) on tiny frames it builds, and reports a status string
+and scoring rules) on tiny frames it builds, and reports a status string
 and log, which the quality gate combines with the holdout accuracy.
 ``send_alert`` appends an alert record to a notification table; delivering
 it (mail, chat) is left to whatever watches that table.
