@@ -257,6 +257,7 @@ def strong_pairs(corr: DataFrame, min_abs: float = 0.7) -> DataFrame:
     """Each pair once (col_a < col_b) with |r| >= ``min_abs``, ranked."""
     kept = corr.where((F.col("col_a") < F.col("col_b")) & F.col("r").isNotNull()
                       & (F.abs("r") >= min_abs))
+    # At most k^2 / 2 pairs of columns, so one ordering window is cheap.
     w = Window.orderBy(F.abs("r").desc(), "col_a", "col_b")
     return kept.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -325,6 +326,7 @@ def imbalanced_flags(df: DataFrame, cols: Sequence[str], max_pct: float = 5.0) -
     long = _long(wide, [F.struct(F.lit(c).alias("column_name"),
                                  F.when(F.col("_n") > 0, F.col(f"o{i}") * 100.0 / F.col("_n"))
                                  .alias("pct_ones")) for i, c in enumerate(cols)])
+    # One row per token column: the ordering window runs on a tiny table.
     w = Window.orderBy("pct_ones", "column_name")
     return long.where(F.col("pct_ones") < max_pct) \
         .withColumn("rank", F.row_number().over(w).cast("int"))

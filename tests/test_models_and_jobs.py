@@ -117,3 +117,47 @@ def test_vocabulary_round_trip(spark, sf001, scratch):
     again = TokenVocabulary.load(spark, f"{scratch}/vocab")
     assert again.entries == vocab.entries
     assert encode(rows, again).columns == encode(rows, vocab).columns
+
+
+def brute_unknown(line, terms):
+    """Plain-Python unknown head and tail words of one type line."""
+    text = re.sub(f"^{WS}+|{WS}+$", "", line)
+    text = re.sub(f"{WS}*[-–—]{WS}*", " — ", text)
+    heads, tails = set(), set()
+    for face in re.split(f"{WS}*//{WS}*", text):
+        head, _, tail = face.partition("—")
+        heads |= {w for w in re.split(f"{WS}+", head) if w
+                  and w not in terms.supertypes and w not in terms.types}
+        words = [w for w in re.split(f"{WS}+", tail) if w]
+        i = 0
+        while i < len(words):
+            if i + 1 < len(words) and " ".join(words[i:i + 2]) in terms.subtypes:
+                i += 2
+                continue
+            if words[i] not in terms.subtypes:
+                tails.add(words[i])
+            i += 1
+    return heads, tails
+
+
+def test_unknown_terms_match_brute_force(spark, sf001):
+    terms = TermSets.from_taxonomy(build_taxonomy(read_table(spark, sf001, "type_catalogs")))
+    expected = {}
+    for r in latest_printings(read_table(spark, sf001, "card_printings")).collect():
+        if r["type_line"] is None:
+            continue
+        heads, tails = brute_unknown(r["type_line"], terms)
+        for part, words in (("head", heads), ("tail", tails)):
+            for w in words:
+                expected[(part, w)] = expected.get((part, w), 0) + 1
+    got = {(r["part"], r["word"]): r["printings"]
+           for r in printings.unknown_type_terms(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_stream_card_metadata_matches_batch(spark, sf001):
+    from raritas.plans.assets import build_card_metadata
+    from raritas.streaming.jobs import stream_card_metadata
+    batch = build_card_metadata(spark, sf001).collect()
+    streamed = stream_card_metadata(spark, sf001).collect()
+    assert sorted(map(tuple, streamed)) == sorted(map(tuple, batch))
