@@ -15,6 +15,7 @@ from raritas.operators.features import NUMERIC_FEATURES, TokenVocabulary
 from raritas.operators.scale import min_max, standardize
 from raritas.plans.metadata import features, metadata
 from raritas.session import run_folder
+from raritas.sources.tables import write_tables
 
 #: Columns scaled by the standardise and min-max jobs.
 SCALED_COLUMNS = ("cmc", "num_colors", "text_length", "year", "num_types")
@@ -150,11 +151,8 @@ def explore_card_features(spark: SparkSession, root: str) -> DataFrame:
     tables = chart_tables(table, vocab)
     tables["null_counts"] = profile.null_counts(metadata(spark, root))
     tables["distinct_counts"] = profile.distinct_counts(metadata(spark, root))
-    index = []
-    for name, df in tables.items():
-        path = f"{out}/charts/{name}"
-        df.write.mode("overwrite").parquet(path)
-        index.append((name, path))
+    paths = write_tables(tables, f"{out}/charts")
+    index = list(paths.items())
     written = spark.createDataFrame(index, "chart string, path string")
     counts = [spark.read.parquet(p).select(F.lit(n).alias("chart"),
                                            F.count(F.lit(1)).cast("bigint").alias("rows"))

@@ -20,7 +20,7 @@ from raritas.operators.features import (TOKEN_FAMILIES, TokenVocabulary, encode,
 from raritas.operators.split import stratified_folds, stratified_split
 from raritas.session import run_folder
 from raritas.sources.csv_io import read_csv, write_csv
-from raritas.sources.tables import METADATA_SCHEMA, read_table
+from raritas.sources.tables import METADATA_SCHEMA, read_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -170,8 +170,7 @@ def process_card_data(spark: SparkSession, root: str) -> DataFrame:
     table = encode(rows, vocab)
     table.write.mode("overwrite").parquet(f"{out}/features")
     table = spark.read.parquet(f"{out}/features")
-    for name, chart in chart_tables(table, vocab).items():
-        chart.write.mode("overwrite").parquet(f"{out}/charts/{name}")
+    write_tables(chart_tables(table, vocab), f"{out}/charts")
     known = table.where(F.col("rarity_numeric").isNotNull())
     split = split_rows(known)
     split.write.mode("overwrite").partitionBy("split").parquet(f"{out}/split")

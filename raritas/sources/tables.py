@@ -123,3 +123,21 @@ def read_json_array(spark: SparkSession, path: str,
     result as Parquet once and let later jobs read that.
     """
     return spark.read.schema(schema).option("multiLine", True).json(path)
+
+
+def write_tables(tables: dict[str, DataFrame], folder: str, threads: int = 8) -> dict[str, str]:
+    """Write several independent tables as Parquet below ``folder``, concurrently.
+
+    Each write is its own Spark job; submitting them from a few threads lets
+    the scheduler overlap many small jobs.  Returns the path of each table.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        list(pool.map(write, tables))
+    return paths
