@@ -154,6 +154,19 @@ def pick_sample_image(spark: SparkSession, root: str, position: int = 1) -> Data
     return train.orderBy("meta_id").offset(position).limit(1).select("meta_id", "image_path")
 
 
+def rarity_by_release_year(spark: SparkSession, root: str) -> DataFrame:
+    """Kept feature rows per release year and rarity class, with the class share of the year.
+
+    Shows how the label mix drifts over release years, which a holdout split
+    by rarity alone does not control.  Unknown labels form one group with a
+    null code; the per-year total is a window over the small (year, class) table.
+    """
+    rows = prepare_rows(metadata(spark, root))
+    counts = rows.groupBy("year", "rarity_numeric").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"))
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("year")))
+
+
 def process_card_data(spark: SparkSession, root: str) -> DataFrame:
     """The whole data-processing job over the landed metadata.
 
