@@ -84,7 +84,7 @@ def stream_quality_alerts(spark: SparkSession, root: str) -> DataFrame:
 #: Metadata rows carry the batch that produced them; a later batch wins.
 METADATA_STATE = T.StructType([
     T.StructField("print_id", T.StringType()),
-    T.StructField("batch", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
     T.StructField("rejected", T.BooleanType()),
     T.StructField("image_paths", T.StringType()),
     T.StructField("cmc", T.DoubleType()),
@@ -125,13 +125,13 @@ def card_metadata_stream(spark: SparkSession, source: str, out: str,
         gone = touched.join(meta.select("print_id"), "print_id", "left_anti") \
             .withColumn("rejected", F.lit(True))
         rows = fresh.unionByName(gone, allowMissingColumns=True) \
-            .withColumn("batch", F.lit(batch_id).cast("long"))
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
         rows.select(*METADATA_STATE.fieldNames()).write.mode("overwrite") \
             .parquet(f"{meta_dir}/deltas/batch={batch_id:012d}")
 
     run_to_end(stream, process, f"{out}/checkpoint")
-    state = current(spark, meta_dir, ["print_id"], ["batch"], METADATA_STATE)
-    return state.where(~F.col("rejected")).drop("batch", "rejected")
+    state = current(spark, meta_dir, ["print_id"], ["batch_id"], METADATA_STATE)
+    return state.where(~F.col("rejected")).drop("batch_id", "rejected")
 
 
 def stream_card_metadata(spark: SparkSession, root: str) -> DataFrame:

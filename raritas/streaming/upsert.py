@@ -4,10 +4,11 @@ Each micro-batch is reduced to its latest row per key and written as one
 delta folder named by the batch id.  A batch that is retried after a failure
 rewrites the same folder, and the source checkpoint replays exactly the
 files not yet committed, so no landing is lost or doubled.  The current table
-is the latest row per key over all deltas: ``max_by`` is idempotent and
+is the latest row per key over the newest snapshot and later deltas: ``max_by`` is idempotent and
 order-independent, so late rows, repeats and replays change nothing they
 should not.  Each batch costs a write of its own size, never a rewrite of
-the whole table; :func:`compact` folds the deltas into one snapshot.
+the whole table; :func:`compact` folds the deltas into a snapshot that later
+reads start from.
 """
 
 from __future__ import annotations
@@ -47,14 +48,40 @@ def run_to_end(stream: DataFrame, sink, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
+    """Highest batch id folded into a complete snapshot, if any."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/snapshot")
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    done = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("upto=") and fs.exists(marker):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
+
+
 def current(spark: SparkSession, table_dir: str, keys: Sequence[str],
             order: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The current table: latest row per key over the snapshot and all deltas."""
+    """The current table: latest row per key over the newest snapshot and later deltas.
+
+    Deltas already folded into the snapshot are skipped by partition pruning
+    on the batch id, so reading stays proportional to the table plus the
+    batches since the last compaction.
+    """
+    cols = schema.fieldNames()
+    upto = _latest_snapshot(spark, table_dir)
     parts = []
-    for sub in ("snapshot", "deltas"):
-        path = f"{table_dir}/{sub}"
-        if _exists(spark, path):
-            parts.append(spark.read.schema(schema).parquet(path).select(*schema.fieldNames()))
+    if upto is not None:
+        parts.append(spark.read.schema(schema).parquet(
+            f"{table_dir}/snapshot/upto={upto:012d}").select(*cols))
+    if _exists(spark, f"{table_dir}/deltas"):
+        deltas = spark.read.parquet(f"{table_dir}/deltas")
+        if upto is not None:
+            deltas = deltas.where(F.col("batch") > upto)
+        parts.append(deltas.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
     if not parts:
         return spark.createDataFrame([], schema)
     rows = parts[0]
@@ -64,9 +91,20 @@ def current(spark: SparkSession, table_dir: str, keys: Sequence[str],
 
 
 def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], order: Sequence[str],
-            schema: T.StructType, target: str) -> None:
-    """Write the merged current table as a snapshot folder ``target``."""
-    current(spark, table_dir, keys, order, schema).write.mode("overwrite").parquet(target)
+            schema: T.StructType) -> int | None:
+    """Fold all deltas into a snapshot named by the last batch id it covers.
+
+    Readers keep using the previous snapshot until the new one is complete
+    (its ``_SUCCESS`` marker exists).  Returns that batch id.
+    """
+    if not _exists(spark, f"{table_dir}/deltas"):
+        return _latest_snapshot(spark, table_dir)
+    last = spark.read.parquet(f"{table_dir}/deltas").agg(F.max("batch")).first()[0]
+    if last is None or last == _latest_snapshot(spark, table_dir):
+        return last
+    current(spark, table_dir, keys, order, schema).write.mode("overwrite") \
+        .parquet(f"{table_dir}/snapshot/upto={int(last):012d}")
+    return int(last)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -69,3 +69,23 @@ def test_quality_alerts_stream_judges_each_run_once(spark, sf001, scratch):
     got = quality_alerts_stream(spark, f"{scratch}/src", out, files_per_batch=1)
     assert got.count() == runs.count()
     assert as_counter(got.collect()) == as_counter(quality_gate(runs).collect())
+
+
+def test_compaction_keeps_the_current_table(spark, sf001, scratch):
+    from raritas.sources.tables import PRINTING_SCHEMA
+    from raritas.streaming.upsert import compact, current
+    raw = read_table(spark, sf001, "card_printings")
+    first, second = raw.randomSplit([0.5, 0.5], 11)
+    land(first, f"{scratch}/src", "card_printings", 2, 5)
+    out = f"{scratch}/job"
+    latest_printings_stream(spark, f"{scratch}/src", out, files_per_batch=1)
+    upto = compact(spark, f"{out}/table", ["print_id"], ["updated_at", "landed_at"], PRINTING_SCHEMA)
+    assert upto is not None
+    land(second, f"{scratch}/src2", "card_printings", 2, 6)
+    for p in _files(spark, f"{scratch}/src2"):
+        if p.endswith(".parquet"):
+            _copy(spark, p, f"{scratch}/src/{p.rsplit('/', 1)[1].replace('card_printings-', 'card_printings-z')}")
+    got = latest_printings_stream(spark, f"{scratch}/src", out, files_per_batch=1)
+    assert as_counter(got.collect()) == as_counter(latest_printings(raw).collect())
+    again = current(spark, f"{out}/table", ["print_id"], ["updated_at", "landed_at"], PRINTING_SCHEMA)
+    assert again.count() == got.count()
