@@ -16,7 +16,7 @@ from raritas.operators.versions import latest_printings
 from raritas.plans.printings import eligible_printings, manifest_columns, term_sets
 from raritas.functions.columns import head_token_count, release_year, word_count
 from raritas.session import run_folder
-from raritas.sources.tables import read_table
+from raritas.sources.tables import read_table, write_tables
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -65,10 +65,8 @@ def validate_card_records(spark: SparkSession, root: str) -> DataFrame:
     reasons.write.mode("overwrite").parquet(f"{out}/reasons")
     reasons = spark.read.parquet(f"{out}/reasons")
     checked = eligible.join(reasons, "print_id")
-    checked.where(F.col("reject_reason").isNull()).drop("reject_reason") \
-        .write.mode("overwrite").parquet(f"{out}/kept")
-    checked.where(F.col("reject_reason").isNotNull()) \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_tables({"kept": checked.where(F.col("reject_reason").isNull()).drop("reject_reason"),
+                  "quarantine": checked.where(F.col("reject_reason").isNotNull())}, out)
     return reasons
 
 
@@ -145,9 +143,8 @@ def build_card_metadata(spark: SparkSession, root: str) -> DataFrame:
     meta, quarantine = card_metadata_from(
         raw, read_table(spark, root, "type_catalogs"), image_files(spark, root),
         term_sets(spark, root), work=out)
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    meta.write.mode("overwrite").parquet(f"{out}/metadata")
-    return spark.read.parquet(f"{out}/metadata")
+    paths = write_tables({"quarantine": quarantine, "metadata": meta}, out)
+    return spark.read.parquet(paths["metadata"])
 
 
 def fetch_card_images(spark: SparkSession, root: str, timeout: float = 10.0,
