@@ -60,9 +60,20 @@ def _ranked_frame(df: DataFrame, label: str, key: str, seed: int) -> DataFrame:
     return df.withColumn("_h", h).withColumn("_bucket", hash_bucket(F.col("_h"), BUCKET_DIGITS))
 
 
-def _bucket_offsets(ranked: DataFrame, label: str, quotas: Mapping | None) -> DataFrame:
+def _bucket_counts(ranked: DataFrame, label: str) -> DataFrame:
+    """Rows per (label, bucket): at most classes x 4096 rows, kept in memory.
+
+    Class sizes and bucket offsets both derive from this small table, so the
+    input is scanned once for it and once for the split itself.
+    """
+    return ranked.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_cnt")).cache()
+
+
+def _bucket_offsets(ranked: DataFrame, label: str, quotas: Mapping | None,
+                    per_bucket: DataFrame | None = None) -> DataFrame:
     """Per (label, bucket): rows before this bucket in its class, and its size."""
-    per_bucket = ranked.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    if per_bucket is None:
+        per_bucket = ranked.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(label).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     out = per_bucket.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
@@ -80,17 +91,22 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     ``df`` must hold no null label and a unique ``key``.  Raises ``ValueError``
     when a class has exactly one row (it cannot be stratified).
     """
-    counts = class_counts(df, label)
+    ranked = _ranked_frame(df, label, key, seed)
+    per_bucket = _bucket_counts(ranked, label)
+    rows = per_bucket.groupBy(label).agg(F.sum("_cnt").alias("n")).orderBy(label) \
+        .limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} classes in {label!r}")
+    counts = {r[label]: r["n"] for r in rows}
     if None in counts:
         raise ValueError(f"{label!r} has missing values; drop them before splitting")
     single = sorted(c for c, k in counts.items() if k == 1)
     if single:
         raise ValueError(f"classes {single} of {label!r} have a single row")
     quotas = class_quotas(counts, test_share)
-    ranked = _ranked_frame(df, label, key, seed)
     # The offsets table holds at most classes x 4096 rows, so broadcasting
     # it is bounded regardless of the input size.
-    offsets = F.broadcast(_bucket_offsets(ranked, label, quotas))
+    offsets = F.broadcast(_bucket_offsets(ranked, label, quotas, per_bucket))
     joined = ranked.join(offsets, [label, "_bucket"])
     inside = F.col("_before") + F.col("_cnt") <= F.col("_quota")
     past = F.col("_before") >= F.col("_quota")
