@@ -23,7 +23,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 
-from raritas.ml.model import spread, with_label
+from raritas.ml.model import plain_inputs, spread, with_label
 from raritas.ml.scaling import UnitRangeScaler, scaled_names
 
 SEED = 42
@@ -40,13 +40,13 @@ class Candidate:
 def _classifier(family: str):
     if family == "random_forest":
         return RandomForestClassifier(labelCol="label", featuresCol="features", seed=SEED,
-                                      maxBins=64, impurity="gini", bootstrap=True,
+                                      maxBins=128, impurity="gini", bootstrap=True,
                                       maxMemoryInMB=1024)
     if family == "decision_tree":
         return DecisionTreeClassifier(labelCol="label", featuresCol="features", seed=SEED,
-                                      maxBins=64)
+                                      maxBins=128)
     if family == "logistic_regression":
-        return LogisticRegression(labelCol="label", featuresCol="features", maxIter=30)
+        return LogisticRegression(labelCol="label", featuresCol="features", maxIter=50)
     if family == "naive_bayes":
         return NaiveBayes(labelCol="label", featuresCol="features", modelType="gaussian")
     raise ValueError(f"unknown family {family!r}")
@@ -54,9 +54,9 @@ def _classifier(family: str):
 
 #: Settings each family may take; the search draws a seeded budget of them.
 SETTING_SPACE = {
-    "random_forest": {"numTrees": [20, 40], "maxDepth": [6, 8],
+    "random_forest": {"numTrees": [20, 50, 100], "maxDepth": [6, 10, 12],
                       "featureSubsetStrategy": ["0.2", "0.5", "sqrt"]},
-    "decision_tree": {"maxDepth": [4, 6, 8], "minInstancesPerNode": [1, 2, 5]},
+    "decision_tree": {"maxDepth": [4, 8, 12], "minInstancesPerNode": [1, 2, 5]},
     "logistic_regression": {"regParam": [0.0, 0.01, 0.1], "elasticNetParam": [0.0, 0.5]},
     "naive_bayes": {"smoothing": [1.0]},
 }
@@ -80,7 +80,7 @@ def candidates(budget_per_family: int = 2, seed: int = SEED) -> list[Candidate]:
 
 
 def candidate_pipeline(c: Candidate, features: Sequence[str]) -> Pipeline:
-    stages, inputs = [], list(features)
+    stages, inputs = plain_inputs(features)
     if c.scaled:
         stages.append(UnitRangeScaler(inputCols=inputs))
         inputs = scaled_names(inputs)
@@ -127,4 +127,4 @@ def leaderboard(spark: SparkSession, scores: Sequence[tuple[Candidate, float]],
 def refit_best(train: DataFrame, features: Sequence[str],
                scores: Sequence[tuple[Candidate, float]]) -> tuple[Candidate, PipelineModel]:
     best = sorted(scores, key=lambda s: (-s[1], s[0].name))[0][0]
-    return best, candidate_pipeline(best, features).fit(with_label(train))
+    return best, candidate_pipeline(best, features).fit(spread(with_label(train)))

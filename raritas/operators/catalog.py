@@ -61,7 +61,7 @@ def text_metrics(df: DataFrame) -> DataFrame:
         release_year("released_at").alias("year"),
         word_count("oracle_text").alias("text_length"),
         head_token_count("type_line").alias("num_types"),
-        F.coalesce(F.size("colors"), F.lit(0)).cast("int").alias("num_colors"))
+        F.when(F.col("colors").isNull(), 0).otherwise(F.size("colors")).cast("int").alias("num_colors"))
 
 
 def eligibility_counts(raw: DataFrame) -> DataFrame:

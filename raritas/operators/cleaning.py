@@ -12,7 +12,7 @@ from raritas.functions.columns import seeded_hash
 
 #: A finite decimal number: optional sign, digits with an optional fraction,
 #: optional exponent; no spaces, no 'inf' or 'nan'.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def duplicate_groups(df: DataFrame, key: str) -> DataFrame:
@@ -64,7 +64,7 @@ def numeric_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.count(v).alias(f"{c}__n"),
             F.coalesce(F.bool_and(F.when(v.isNotNull(), is_num)), F.lit(False)).alias(f"{c}__num"),
             F.coalesce(F.bool_and(F.when(v.isNotNull(),
-                                         as_double == F.floor(as_double))), F.lit(False)).alias(f"{c}__int"),
+                                         as_double % 1 == 0)), F.lit(False)).alias(f"{c}__int"),
         ]
     wide = df.agg(*aggs)
     rows = F.array(*[F.struct(

@@ -77,7 +77,7 @@ def fetch_images(pending: DataFrame, store_root: str | None, timeout: float = 10
                     else:
                         outcome, error = "http_error", f"status {status}"
                 except Exception as exc:
-                    error = f"{type(exc).__name__}: {exc}"[:500]
+                    error = f"{type(exc).__name__}: {exc}"
                 out.append((rec.print_id, rec.face_index, rec.face_name, rec.image_size, rec.url,
                             rec.path, outcome, status, error, size, when))
             yield pd.DataFrame(out, columns=["print_id", "face_index", "face_name", "image_size",

@@ -55,7 +55,7 @@ def orphan_image_files(spark: SparkSession, root: str) -> DataFrame:
 def validate_card_records(spark: SparkSession, root: str) -> DataFrame:
     """First reject reason of each current eligible printing, or null.
 
-    Also writes the kept printings and a quarantine of the rejected ones with
+    Also writes the whole kept printings and a quarantine of the rejected ones with
     their reason below the run folder.
     """
     eligible = eligible_printings(spark, root, [*manifest_columns(), "released_at"])
@@ -64,7 +64,7 @@ def validate_card_records(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "validate_card_records")
     reasons.write.mode("overwrite").parquet(f"{out}/reasons")
     reasons = spark.read.parquet(f"{out}/reasons")
-    checked = eligible.join(reasons, "print_id")
+    checked = eligible_printings(spark, root).join(reasons, "print_id")
     write_tables({"kept": checked.where(F.col("reject_reason").isNull()).drop("reject_reason"),
                   "quarantine": checked.where(F.col("reject_reason").isNotNull())}, out)
     return reasons

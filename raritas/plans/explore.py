@@ -42,8 +42,8 @@ def distinct_value_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog++ estimates (2% relative standard deviation)."""
-    return profile.distinct_counts(metadata(spark, root), approximate=True, rsd=0.02)
+    """HyperLogLog++ estimates (1% relative standard deviation)."""
+    return profile.distinct_counts(metadata(spark, root), approximate=True, rsd=0.01)
 
 
 def describe_numeric_features(spark: SparkSession, root: str) -> DataFrame:

@@ -70,6 +70,14 @@ def clean_and_scale_published(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
+def plain_decimal(number):
+    """Shortest decimal text of a finite double, never with an exponent."""
+    text = number.cast("string")
+    whole = F.concat(number.try_cast("decimal(38,0)").cast("string"), F.lit(".0"))
+    fraction = F.regexp_replace(number.try_cast("decimal(38,30)").cast("string"), "0+$", "")
+    return F.when(~text.contains("E"), text).otherwise(F.coalesce(F.when(number % 1 == 0, whole), fraction, text))
+
+
 def export_columns() -> list:
     """The nine export columns as text expressions; null becomes ''.
 
@@ -79,7 +87,7 @@ def export_columns() -> list:
     """
     cmc = F.col("cmc")
     cmc_text = F.when(cmc.isNull() | F.isnan(cmc) | (F.abs(cmc) == float("inf")), F.lit("")) \
-        .otherwise(cmc.cast("string"))
+        .otherwise(plain_decimal(cmc))
     text = {
         "cmc": cmc_text,
         "colors": F.coalesce(F.array_join("colors", ","), F.lit("")),
@@ -94,7 +102,9 @@ def split_export(raw: DataFrame, seed: int = 42, test_share: float = 0.3) -> Dat
     Rows are ordered by a seeded hash of their whole content, so exact
     repeats are interchangeable and the result depends only on the data.
     """
-    keyed = raw.withColumn("_content", F.to_json(F.struct(*[F.col(c) for c in raw.columns])))
+    # Timestamps as numbers: their text depends on the session's time zone.
+    content = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in raw.dtypes]
+    keyed = raw.withColumn("_content", F.to_json(F.struct(*content)))
     split = random_split(keyed, "_content", test_share=test_share, seed=seed)
     return split.select("split", *export_columns())
 

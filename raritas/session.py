@@ -8,6 +8,8 @@ one of them.  A run gets its own fresh sub-folder, so nothing is ever deleted.
 
 from __future__ import annotations
 
+import hashlib
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,6 +64,30 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/raritas/{job}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The lasting folder of ``job`` for one set of tables; each run adds a folder to it."""
+    tables = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/raritas/{job}/{tables}"
+
+
+def new_run(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """A fresh folder for a run whose results later runs will look up."""
+    return f"{job_folder(spark, job, tables_dir)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def finish_run(spark: SparkSession, folder: str) -> None:
+    """Mark a run's results as complete, which makes them the current ones."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/FINISHED")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path).close()
+
+
+def current_run(spark: SparkSession, job: str, tables_dir: str) -> str | None:
+    """The folder of the newest complete run of ``job`` over these tables."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{job_folder(spark, job, tables_dir)}/*/FINISHED")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return max((f.getPath().getParent().toString() for f in found or []), default=None)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, folder: str) -> str:
     """Use ``folder`` as checkpoint root only when the session names none."""
     current = spark.conf.get("spark.checkpoint.dir", None) or \

@@ -109,8 +109,8 @@ def sheet_table(grid: DataFrame, sheet: str | None = None,
     if columns is None:
         first = headers.orderBy("sheet").select("header").first()
         columns = list(first["header"]) if first else []
-    # One header row per sheet: small, and AQE broadcasts it at run time.
-    data = grid.join(headers, "sheet").where(F.col("row_num") != F.col("header_row"))
+    # One header row per sheet of a workbook; shuffling the grid on so few names would leave most tasks idle.
+    data = grid.join(F.broadcast(headers), "sheet").where(F.col("row_num") != F.col("header_row"))
     cells = []
     for name in columns:
         pos = F.array_position("header", F.lit(name))

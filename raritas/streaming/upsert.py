@@ -25,10 +25,11 @@ from raritas.operators.versions import latest_by
 def file_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                 files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` landing in ``folder`` (explicit schema)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # The pattern is part of the path, so a table may be single files or folders of part files.
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def delta_writer(table_dir: str, keys: Sequence[str], order: Sequence[str],
