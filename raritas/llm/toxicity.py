@@ -30,7 +30,7 @@ from raritas.llm.tables import store
 
 #: Letters of other scripts, digits and signs that pass for Latin letters.
 LOOK_ALIKES = {
-    "а": "a", "в": "b", "е": "e", "з": "3", "і": "i", "ј": "j", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p",
+    "а": "a", "в": "b", "е": "e", "з": "e", "і": "i", "ј": "j", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p",
     "с": "c", "т": "t", "у": "y", "х": "x", "ѕ": "s", "ԁ": "d", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v",
     "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t",
     "@": "a", "$": "s",
@@ -45,13 +45,17 @@ SUPPORT = 0.004
 #: Labelled toxic texts that have an entry, at least, for each harmless one, after levelling both classes.
 ODDS = 8.0
 
-_FOLD = str.maketrans(LOOK_ALIKES | dict.fromkeys(INVISIBLE))
+_FOLD = [*LOOK_ALIKES.items(), *((c, "") for c in INVISIBLE)]
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def fold(text: str) -> str:
     """Lower case, look-alikes and digits as Latin letters, invisible characters gone."""
-    return text.lower().translate(_FOLD)
+    text = text.lower()
+    # Most texts hold few of these, and looking for one that is absent takes almost no time.
+    for seen, meant in _FOLD:
+        text = text.replace(seen, meant)
+    return text
 
 
 @dataclass
