@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with each distinct word merged once.
+"""Token ids of texts, whole or with each distinct word merged once.
 
 A byte-level BPE tokenizer first cuts a text into pre-tokens and then merges
 bytes inside each of them alone.  A space always opens a new pre-token unless
@@ -20,8 +20,12 @@ from tokenizers import Tokenizer
 #: How byte-level tokenizers cut a text into pre-tokens.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Below this character all Unicode versions agree on what is a letter.
-_SETTLED = "\u0530"
+#: From this character on, Unicode versions differ on what is a letter.
+_UNSETTLED = re.compile("[\u0530-\U0010ffff]")
+
+#: Blanks in a row that the faster library can run out of stack on, and the length of text that may hold more.
+_MANY_BLANKS = re.compile(r"\s{100000}")
+_LONG_TEXT = 100_000
 
 #: Where white space surrounds a space, or ends a text with one, the tokenizer
 #: joins blanks across the space and the text has to be encoded whole.
@@ -56,37 +60,52 @@ def byte_merger(described: dict) -> tiktoken.Encoding | None:
     return tiktoken.Encoding("words", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
 
 
-class Pieces(dict):
-    """Maps a word that follows a space to ``value(ids)``, starting from the whole tokens."""
+class Encoder:
+    """Token ids of any text as the tokenizers library gives them, by a faster library where both agree."""
 
-    def __init__(self, spec: str, whole: dict[str, int], value: Callable[[list[int]], object]):
+    def __init__(self, spec: str):
         described = json.loads(spec)
         before = described.get("pre_tokenizer") or {}
         if (described["model"].get("type", "BPE"), before.get("type"), before.get("add_prefix_space"),
                 before.get("use_regex", True), described.get("normalizer")) != ("BPE", "ByteLevel", False, True, None):
             raise ValueError("only byte-level BPE without prefix space or normalizer cuts texts this way")
-        self.whole = {word: value([i]) for word, i in whole.items()}
-        super().__init__(self.whole)
-        self.value = value
         self.tokenizer = Tokenizer.from_str(spec)
         self.merger = byte_merger(described)
         self.added = [t["content"] for t in described.get("added_tokens", [])]
 
     def ids(self, text: str) -> list[int]:
-        if self.merger and max(text, default="") < _SETTLED:
+        if (self.merger and (text.isascii() or not _UNSETTLED.search(text)) and not self.has_added(text)
+                and (len(text) < _LONG_TEXT or not _MANY_BLANKS.search(text))):
             return self.merger.encode_ordinary(text)
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def has_added(self, text: str) -> bool:
+        """Whether an added token's string occurs in ``text``."""
+        for token in self.added:
+            if token in text:
+                return True
+        return False
+
+
+class Pieces(dict):
+    """Maps a word that follows a space to ``value(ids)``, starting from the whole tokens."""
+
+    def __init__(self, spec: str, whole: dict[str, int], value: Callable[[list[int]], object]):
+        self.encoder = Encoder(spec)
+        self.whole = {word: value([i]) for word, i in whole.items()}
+        super().__init__(self.whole)
+        self.value = value
+
     def __missing__(self, word: str):
-        value = self[word] = self.value(self.ids(" " + word))
+        value = self[word] = self.value(self.encoder.ids(" " + word))
         return value
 
     def values(self, text: str) -> list:
         """Values that, in order, make up those of the whole text."""
-        if _JOINED_BLANKS.search(text) or any(s in text for s in self.added):
-            return [self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)]
+        if _JOINED_BLANKS.search(text) or self.encoder.has_added(text):
+            return [self.value(self.encoder.ids(text))]
         if len(self) > REMEMBERED:
             self.clear()
             self.update(self.whole)
         first, *words = text.split(" ")
-        return [self.value(self.ids(first)), *map(self.__getitem__, words)]
+        return [self.value(self.encoder.ids(first)), *map(self.__getitem__, words)]

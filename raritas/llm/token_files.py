@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from raritas.llm.pieces import Pieces, whole_tokens
+from raritas.llm.pieces import Encoder
 from raritas.llm.tables import small, store
 
 #: Ids in a block; a chunk is closed after ``CHUNK`` ids.
@@ -63,19 +63,18 @@ def write_token_files(docs: DataFrame, tokenizer_spec: str, end_id: int, bytes_p
     number follows the corpus.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((tokenizer_spec, whole_tokens(tokenizer_spec)))
+    shared = spark.sparkContext.broadcast(tokenizer_spec)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     kind = docs.schema[id_column].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(*shared.value, lambda ids: np.array(ids, "<u4").tobytes())
-        end = np.array([end_id], "<u4").tobytes()
+        encoder = Encoder(shared.value)
         shard = TaskContext.get().partitionId()
         doc_ids, lengths, held, n_ids, chunk = [], [], [], 0, 0
 
         def row():
-            sizes, planes = pack_ids(np.frombuffer(b"".join(held), "<u4"))
+            sizes, planes = pack_ids(np.concatenate(held))
             return pa.record_batch([pa.array([shard], pa.int32()), pa.array([chunk], pa.int32()), pa.array([n_ids]),
                                     pa.array([doc_ids], pa.list_(id_type)), pa.array([lengths], pa.list_(pa.int64())),
                                     pa.array([sizes], pa.list_(pa.int32())), pa.array([planes], pa.binary())],
@@ -84,9 +83,9 @@ def write_token_files(docs: DataFrame, tokenizer_spec: str, end_id: int, bytes_p
         for batch in batches:
             id_type = batch.schema.types[0]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = b"".join(pieces.values(text)) + end
+                ids = np.array([*encoder.ids(text), end_id], "<u4")
                 doc_ids.append(doc_id)
-                lengths.append(len(ids) // 4)
+                lengths.append(len(ids))
                 held.append(ids)
                 n_ids += lengths[-1]
                 if n_ids >= CHUNK:

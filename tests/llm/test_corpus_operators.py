@@ -22,6 +22,7 @@ from raritas.llm.language_model import score_texts
 from raritas.llm.mixing import fit_budget, mix_sources
 from raritas.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from raritas.llm.neighbours import nearest_neighbours
+from raritas.llm.pieces import Encoder
 from raritas.llm.queries import tokenizer_spec
 from raritas.llm.repeated_spans import digest, remove_repeats
 from raritas.llm.token_counts import count_tokens
@@ -111,6 +112,12 @@ def test_counts_and_files_equal_the_tokenizer(docs, texts):
     assert sorted(map(tuple, read_token_files(files).collect()), key=lambda r: r[1]) == expected
 
 
+def test_long_blanks_and_added_strings_are_encoded_alike():
+    encoder = Encoder(tokenizer_spec())
+    for text in ("\t" * 2_000_000 + "a", " " * 2_000_000, "one <|endoftext|> two", "tab\x85\xa0 \x1cnaïve Ж 中文 \u3000 end"):
+        assert encoder.ids(text) == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("n", [0, 1, 65535, 65536, 140000])
 def test_packed_ids_come_back(n):
     ids = np.random.default_rng(n).integers(0, 2**32, n, dtype=np.uint32)
