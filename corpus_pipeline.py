@@ -15,13 +15,12 @@ from raritas.llm.near_duplicates import drop_near_duplicates
 from raritas.llm.queries import END_ID, tokenizer_spec
 from raritas.llm.tables import read, small, store
 from raritas.llm.token_files import read_token_files, write_token_files
-from raritas.llm.toxicity import drop_toxic, learn_lexicon
+from raritas.llm.toxicity import drop_toxic, labelled_texts, learn_lexicon
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that a lexicon learned from all labels does not call toxic."""
-    labelled = docs.select("doc_id", "text").join(read(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    return drop_toxic(docs, learn_lexicon(labelled))
+    """Documents that a lexicon learned from the labels does not call toxic."""
+    return drop_toxic(docs, learn_lexicon(labelled_texts(docs, read(spark, tables_dir, "labels"))))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

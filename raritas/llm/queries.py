@@ -18,7 +18,7 @@ from raritas.llm.repeated_spans import digest, remove_repeats
 from raritas.llm.tables import read, remainder
 from raritas.llm.token_counts import count_tokens
 from raritas.llm.token_files import read_token_files, write_token_files
-from raritas.llm.toxicity import learn_lexicon, score_toxicity
+from raritas.llm.toxicity import labelled_texts, learn_lexicon, score_toxicity
 
 #: Written after each document in token files.
 END_ID = 2
@@ -71,8 +71,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is, learned from the labels of four fifths of them."""
     docs = read(spark, tables_dir, "documents")
-    labelled = docs.where(remainder("doc_id", 5) != 0).select("doc_id", "text").join(
-        read(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    labelled = labelled_texts(docs, read(spark, tables_dir, "labels").where(remainder("doc_id", 5) != 0))
     return score_toxicity(docs, learn_lexicon(labelled)).select(
         "doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -45,6 +45,9 @@ SUPPORT = 0.004
 #: Labelled toxic texts that have an entry, at least, for each harmless one, after levelling both classes.
 ODDS = 8.0
 
+#: Labels a lexicon is learned from, about, at most: enough for its entries, and few enough to send to every task.
+LABELS = 150_000
+
 _FOLD = [*LOOK_ALIKES.items(), *((c, "") for c in INVISIBLE)]
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -141,6 +144,22 @@ def _choose(counts: _Counts) -> dict[str, float]:
     return chosen
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = LABELS, id_column: str = "doc_id", label_column: str = "toxic",
+                   text_column: str = "text") -> DataFrame:
+    """``toxic, text`` of the rows of ``docs`` that have a label 0 or 1, written once for all passes over them.
+
+    Of more than ``most`` distinct labels a share is drawn by a hash of the id, so
+    that about ``most`` are left.  Null ids have no label; repeated labels count once.
+    """
+    known = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull()).select(
+        F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).distinct()
+    n = known.count()
+    drawn = known.where(F.pmod(F.xxhash64("id", F.lit(13)), F.lit(1 << 30)) < F.lit(int(min(1.0, most / max(1, n)) * (1 << 30))))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    found = texts.join(F.broadcast(drawn), "id").select("toxic", "text")
+    return store(found.repartition(1 + min(n, most) // 2000), "labelled_texts")
+
+
 def learn_lexicon(labelled: DataFrame, label_column: str = "toxic", text_column: str = "text") -> Lexicon:
     """Entries, exceptions and the separating density, from all rows with label 0 or 1."""
     rows = labelled.where(F.col(label_column).isin(0, 1)).select(F.col(label_column).cast("int").alias("label"), F.col(text_column).alias("text"))

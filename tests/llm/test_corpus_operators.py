@@ -27,7 +27,7 @@ from raritas.llm.queries import tokenizer_spec
 from raritas.llm.repeated_spans import digest, remove_repeats
 from raritas.llm.token_counts import count_tokens
 from raritas.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
-from raritas.llm.toxicity import Lexicon, drop_toxic, fold, learn_lexicon, score_toxicity
+from raritas.llm.toxicity import Lexicon, drop_toxic, fold, labelled_texts, learn_lexicon, score_toxicity
 
 #: Extra columns carry names that operators use themselves.
 SCHEMA = "doc_id long, text string, source string, id string, score string, size string, n_words string, kept string"
@@ -229,3 +229,12 @@ def test_toxicity_on_held_out_texts_and_disguises(spark):
     assert harmless.density("a little snurk") == 0 < harmless.density("a big snurk")
     kept = drop_toxic(table.withColumn("score", F.lit("x")), lexicon)
     assert kept.columns == ["doc_id", "toxic", "text", "score"] and kept.where("toxic = 1").count() == 0 and kept.count() == 1050
+
+
+def test_labels_meet_their_texts_and_stay_bounded(spark):
+    table = spark.createDataFrame([*((i, f"text {i}", "x") for i in range(4000)), (7, "text 7b", "x"), (None, "none", "x")], "doc_id long, text string, toxic string")
+    labels = spark.createDataFrame([*((i, i % 2) for i in range(1, 3000)), (7, 1), (None, 1), (3500, None), (9999, 1)], "doc_id long, toxic int")
+    found = Counter(map(tuple, labelled_texts(table, labels).collect()))
+    assert found == Counter([*((i % 2, f"text {i}") for i in range(1, 3000)), (1, "text 7b")])
+    assert 350 < labelled_texts(table, labels, most=500).count() < 650
+    assert labelled_texts(table.where("false"), labels).count() == labelled_texts(table, labels.where("false")).count() == 0
