@@ -133,7 +133,7 @@ def predict_language(docs: DataFrame, trees: Trees, id_column: str = "doc_id", t
                     continue
                 raw = _prepared(text)
                 sizes[i] = len(raw)
-                # A very long text is weighed in blocks that overlap by the context.
+                # A very long text is weighed in blocks; the first three bytes of a block may lack their context.
                 for begin in range(0, len(raw), BLOCK):
                     held.append((i, raw[begin:begin + BLOCK]))
                     size += len(held[-1][1])
