@@ -92,14 +92,16 @@ def opened(batch: pa.RecordBatch) -> Iterator[tuple[int, Chunk]]:
         yield i, Chunk(batch["doc_ids"][i].values, np.asarray(batch["marks"][i].values), np.asarray(batch["ends"][i].values), raw)
 
 
-def count_everywhere(chunks: DataFrame, keys_of: Callable[[Chunk], tuple[np.ndarray, np.ndarray]], most: int = 2**62,
+def count_everywhere(chunks: DataFrame, keys_of: Callable[[Chunk], tuple[np.ndarray, np.ndarray]],
+                     reply_of: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] | None = None,
                      facts_of: Callable[[np.ndarray, np.ndarray], dict[int, tuple[int, int]]] | None = None) -> DataFrame:
     """Totals over all chunks for the keys of each chunk.
 
     ``keys_of`` gives a chunk's distinct 64-bit keys, ascending, and their counts
     there.  The stored result has a row ``chunk, part, n, totals`` for each key
-    range of a chunk; ``totals_of`` joins them.  ``most`` caps the totals that are
-    sent back, for questions like "more than once".  ``facts_of(keys, totals)``
+    range of a chunk; ``totals_of`` joins them.  ``reply_of(first, totals, askers)``
+    may send another number back: ``askers`` lists the chunks that hold each key,
+    ascending, and key ``i`` begins at ``first[i]`` there.  ``facts_of(keys, totals)``
     may name sums to keep for each range, in the column ``facts``.
     """
     size = chunks.agg(F.sum("n_bytes")).first()[0] or 0
@@ -122,13 +124,14 @@ def count_everywhere(chunks: DataFrame, keys_of: Callable[[Chunk], tuple[np.ndar
             sizes = group["n"].to_pylist()
             keys = np.concatenate([np.cumsum(free_numbers(k, n), dtype=np.uint64) for k, n in zip(group["keys"].to_pylist(), sizes)])
             counts = np.concatenate([free_numbers(c, n) for c, n in zip(group["counts"].to_pylist(), sizes)]).astype(np.int64)
-            order = np.argsort(keys)
+            order = np.argsort(keys, kind="stable")
             ranked = keys[order]
             first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
             totals = np.add.reduceat(counts[order], first)
             facts = facts_of(ranked[first], totals) if facts_of else {}
             spread = np.empty(len(keys), np.int64)
-            spread[order] = np.repeat(np.minimum(totals, most), np.diff(first, append=len(keys)))
+            spread[order] = (reply_of(first, totals, np.repeat(group["chunk"].to_numpy(), sizes)[order]) if reply_of
+                             else np.repeat(totals, np.diff(first, append=len(keys))))
             ends = np.cumsum(sizes)
             for i, (end, n) in enumerate(zip(ends, sizes)):
                 named = [{"key": k, "n": a, "types": b} for k, (a, b) in facts.items()] if i == 0 else []
@@ -138,7 +141,7 @@ def count_everywhere(chunks: DataFrame, keys_of: Callable[[Chunk], tuple[np.ndar
         yield from sorted_groups(batches, ["part"], work)
 
     asked = chunks.mapInArrow(ask, "part int, chunk long, n long, keys binary, counts binary")
-    return store(asked.repartition("part").sortWithinPartitions("part").mapInArrow(
+    return store(asked.repartition("part").sortWithinPartitions("part", "chunk").mapInArrow(
         answer, "chunk long, part int, n long, totals binary, facts array<struct<key: long, n: long, types: long>>"), "totals")
 
 
