@@ -4,7 +4,8 @@ Fetching is per URL by nature, so it runs in ``mapInPandas``: the pending
 targets are spread over ``tasks`` partitions (which caps concurrent
 connections), each task fetches its rows with a timeout, and a failed fetch
 only marks its own row.  Fetched bytes go to the image store under the
-target path, so a retried task rewrites the same files.
+target path and get that name only once they are whole, so a file that exists
+is complete and a retried task goes on where the last one stopped.
 
 Stored images are decoded by Spark's ``image`` source (on the executors) and
 resampled with a separable Lanczos filter in NumPy, two small matrix products
@@ -16,12 +17,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 import sys
+import uuid
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The task functions below run in Python workers; shipping this module's code
@@ -51,13 +53,24 @@ def http_fetch(url: str, timeout: float) -> tuple[int, bytes]:
         return err.code, b""
 
 
+def _write_whole(target: str, body: bytes) -> None:
+    """Write a file under another name first, so that ``target`` is never half written."""
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    part = f"{target}.{uuid.uuid4().hex}.part"
+    with open(part, "wb") as fh:
+        fh.write(body)
+    os.replace(part, target)
+
+
 def fetch_images(pending: DataFrame, store_root: str | None, timeout: float = 10.0,
                  tasks: int = 8,
                  fetch: Callable[[str, float], tuple[int, bytes]] = http_fetch) -> DataFrame:
     """One attempt row per pending target (print_id, face_index, image_size, url, path).
 
     Outcomes: 'fetched' (status 200, bytes written to ``store_root/path``),
-    'http_error' (any other status) or 'exception' (with its message).
+    'http_error' (any other status) or 'exception' (with its message).  A file
+    that the store holds already, from an earlier try or for another printing
+    with the same path, counts as fetched without a request or a status.
     """
     def run(batches):
         for pdf in batches:
@@ -65,17 +78,18 @@ def fetch_images(pending: DataFrame, store_root: str | None, timeout: float = 10
             for rec in pdf.itertuples(index=False):
                 when = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 status, error, size, outcome = None, None, None, "exception"
+                target = os.path.join(store_root, rec.path) if store_root else None
                 try:
-                    status, body = fetch(rec.url, timeout)
-                    if status == 200:
-                        if store_root:
-                            target = os.path.join(store_root, rec.path)
-                            os.makedirs(os.path.dirname(target), exist_ok=True)
-                            with open(target, "wb") as fh:
-                                fh.write(body)
-                        outcome, size = "fetched", len(body)
+                    if target and os.path.exists(target):
+                        outcome, size = "fetched", os.path.getsize(target)
                     else:
-                        outcome, error = "http_error", f"status {status}"
+                        status, body = fetch(rec.url, timeout)
+                        if status == 200:
+                            if target:
+                                _write_whole(target, body)
+                            outcome, size = "fetched", len(body)
+                        else:
+                            outcome, error = "http_error", f"status {status}"
                 except Exception as exc:
                     error = f"{type(exc).__name__}: {exc}"
                 out.append((rec.print_id, rec.face_index, rec.face_name, rec.image_size, rec.url,
@@ -85,7 +99,7 @@ def fetch_images(pending: DataFrame, store_root: str | None, timeout: float = 10
                                              "bytes", "attempted_at"])
     face = F.col("face_name") if "face_name" in pending.columns else F.lit(None).cast("string")
     return pending.select("print_id", "face_index", face.alias("face_name"), "image_size", "url",
-                          "path").repartition(tasks).mapInPandas(run, FETCH_RESULT_SCHEMA)
+                          "path").repartition(tasks, "path").mapInPandas(run, FETCH_RESULT_SCHEMA)
 
 
 def lanczos_weights(n_in: int, n_out: int, a: int = 3) -> np.ndarray:
@@ -140,19 +154,21 @@ def make_thumbnails(images: DataFrame, width: int = THUMBNAIL_WIDTH,
     return flat.mapInPandas(run, THUMBNAIL_SCHEMA)
 
 
+def path_in_store(origin: str, store_root: str) -> Column:
+    """The path below ``store_root`` of a file that the image source names by an encoded URI."""
+    # Decoding turns '+' into a space, as in web forms, so it is encoded first.
+    plain = F.url_decode(F.replace(F.col(origin), F.lit("+"), F.lit("%2B")))
+    return F.substring_index(plain, store_root.rstrip("/").removeprefix("file:") + "/", -1)
+
+
 def read_store_images(spark, store_root: str, targets: DataFrame) -> DataFrame:
-    """Decode the stored files of ``targets`` (path, image_size) with the image source."""
+    """Decode the stored files of ``targets`` (path, image_size), each path once."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(store_root)
     if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
         return spark.createDataFrame([], "image struct<origin:string,height:int,width:int,"
                                          "nChannels:int,mode:int,data:binary>, image_size string")
     decoded = spark.read.format("image").option("dropInvalid", True) \
         .option("recursiveFileLookup", True).load(store_root)
-    root = store_root.rstrip("/")
-    rel = F.regexp_replace(F.col("image.origin"), r"^.*?" + _escape(root) + "/", "")
-    return decoded.withColumn("path", rel).join(targets.select("path", "image_size"), "path") \
+    wanted = targets.groupBy("path").agg(F.min("image_size").alias("image_size"))
+    return decoded.withColumn("path", path_in_store("image.origin", store_root)).join(wanted, "path") \
         .select("image", "image_size")
-
-
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r"\.[]{}()*+?^$|" else ch for ch in text)

@@ -7,6 +7,8 @@ restarted sync only sees what is still missing.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from raritas.operators.catalog import with_defaults
 from raritas.operators.versions import latest_printings
 from raritas.plans.printings import eligible_printings, manifest_columns, term_sets
 from raritas.functions.columns import head_token_count, release_year, word_count
-from raritas.session import run_folder
+from raritas.session import job_folder, run_folder
 from raritas.sources.tables import read_table, write_tables
 
 
@@ -147,63 +149,74 @@ def build_card_metadata(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["metadata"])
 
 
+def _image_store(spark: SparkSession, root: str) -> str:
+    """The lasting folder of fetched images (``files``) and of the attempts to fetch them."""
+    folder = job_folder(spark, "card_images", root)
+    if "://" in folder.removeprefix("file://"):
+        raise ValueError(f"images are written as plain files; {folder} is not on a mounted file system")
+    return folder.removeprefix("file://").removeprefix("file:")
+
+
+def _own_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """What ``fetch_card_images`` has tried so far, as rows of the fetch log."""
+    schema, attempts = fetch_log(spark, root).schema, f"{_image_store(spark, root)}/attempts"
+    if not Path(attempts, "_SUCCESS").exists():
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"file://{attempts}")
+
+
+def _all_files(spark: SparkSession, root: str) -> DataFrame:
+    """Paths that the store listing holds or that were fetched since."""
+    fetched = _own_attempts(spark, root).where(F.col("outcome") == "fetched")
+    return image_files(spark, root).select("path").union(fetched.select("path")).distinct()
+
+
 def fetch_card_images(spark: SparkSession, root: str, timeout: float = 10.0,
                       tasks: int = 8) -> DataFrame:
-    """Fetch every pending image (10 s timeout) into a run store; one attempt row each."""
+    """Fetch every image that neither the listing nor an earlier run holds; one attempt row each.
+
+    Images and attempts are kept for the next run.  At most ``tasks`` requests
+    run at a time.
+    """
     from raritas.operators.images import fetch_images
-    out = run_folder(spark, "fetch_card_images")
-    attempts = fetch_images(pending_image_fetches(spark, root), f"{_local(out)}/store",
-                            timeout=timeout, tasks=tasks)
-    attempts.write.mode("overwrite").parquet(f"{out}/attempts")
-    return spark.read.parquet(f"{out}/attempts")
+    store, out = _image_store(spark, root), run_folder(spark, "fetch_card_images")
+    log = fetch_log(spark, root).unionByName(_own_attempts(spark, root))
+    pending = assets.pending_fetches(manifest(spark, root), _all_files(spark, root))
+    fetch_images(pending, f"{store}/files", timeout=timeout, tasks=tasks).write.parquet(f"{out}/attempts")
+    attempts = spark.read.parquet(f"{out}/attempts")
+    last = log.agg(F.coalesce(F.max("attempt_id"), F.lit(0))).first()[0]
+    attempts.withColumn("attempt_id", F.lit(last) + 1 + F.monotonically_increasing_id()).select(
+        log.columns).write.mode("append").parquet(f"file://{store}/attempts")
+    return attempts
 
 
-def make_thumbnails(spark: SparkSession, root: str) -> DataFrame:
-    """Thumbnails of the stored images of the manifest, from ``<root>/image_store``.
+def make_thumbnails(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """A thumbnail for each listed or fetched image of the manifest.
 
     Normal and large images are resampled to 146 x 204; small ones pass
-    through.  Without a store folder next to the tables there is nothing to
-    resample and the result is empty.
+    through.  ``store`` is the folder of the image files, by default the one
+    ``fetch_card_images`` fills.  Images whose file is not there, or is no
+    image, keep a row without data.
     """
     from raritas.operators.images import make_thumbnails as resize
-    from raritas.operators.images import read_store_images
-    targets = manifest(spark, root).where(F.col("path").isNotNull())
-    images = read_store_images(spark, f"{root.rstrip('/')}/image_store", targets)
-    return resize(images)
+    from raritas.operators.images import path_in_store, read_store_images
+    store = store or f"{_image_store(spark, root)}/files"
+    sizes = manifest(spark, root).groupBy("path").agg(F.min("image_size").alias("image_size"))
+    wanted = sizes.join(_all_files(spark, root), "path")
+    made = resize(read_store_images(spark, store, wanted)).withColumn("path", path_in_store("origin", store))
+    return wanted.join(made.drop("image_size"), "path", "left")
 
 
 def sync_card_images(spark: SparkSession, root: str, timeout: float = 10.0,
                      tasks: int = 8) -> DataFrame:
     """Bring the image store up to date and summarise the whole fetch log.
 
-    Builds the manifest, skips stored files, fetches the rest into the run's
-    store, resamples what was fetched, appends the attempts to the fetch log
-    and returns the summary over the log including this run.
+    Fetches what is missing, writes the thumbnails of what was fetched and
+    returns the summary over the log including this run.
     """
-    from raritas.operators.images import fetch_images, make_thumbnails as resize
+    from raritas.operators.images import make_thumbnails as resize
     from raritas.operators.images import read_store_images
     out = run_folder(spark, "sync_card_images")
-    store = f"{_local(out)}/store"
-    wanted = manifest(spark, root).where(F.col("url").isNotNull() & F.col("path").isNotNull())
-    pending = wanted.join(assets.stored_paths(image_files(spark, root)), "path", "left_anti")
-    attempts = fetch_images(pending, store, timeout=timeout, tasks=tasks)
-    attempts.write.mode("overwrite").parquet(f"{out}/attempts")
-    attempts = spark.read.parquet(f"{out}/attempts")
-    fetched = attempts.where(F.col("outcome") == "fetched").select("path", "image_size")
-    resize(read_store_images(spark, store, fetched)) \
-        .write.mode("overwrite").parquet(f"{out}/thumbnails")
-    log = fetch_log(spark, root)
-    next_id = log.agg(F.coalesce(F.max("attempt_id"), F.lit(0)).alias("m"))
-    new_rows = attempts.crossJoin(next_id).select(
-        (F.col("m") + F.monotonically_increasing_id() + 1).alias("attempt_id"), "print_id",
-        "face_name", "image_size", "url", "path", "outcome",
-        "http_status", "error", "bytes", "attempted_at")
-    log.unionByName(new_rows).write.mode("overwrite").parquet(f"{out}/fetch_log")
-    summary = assets.fetch_summary(spark.read.parquet(f"{out}/fetch_log"))
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
-    return spark.read.parquet(f"{out}/summary")
-
-
-def _local(uri: str) -> str:
-    """A file-system path for Python file IO on executors (shared mount)."""
-    return uri[len("file:"):] if uri.startswith("file:") else uri
+    fetched = fetch_card_images(spark, root, timeout, tasks).where(F.col("outcome") == "fetched")
+    resize(read_store_images(spark, f"{_image_store(spark, root)}/files", fetched)).write.parquet(f"{out}/thumbnails")
+    return assets.fetch_summary(fetch_log(spark, root).unionByName(_own_attempts(spark, root)))

@@ -10,6 +10,7 @@ import numpy as np
 
 from raritas.operators.images import (fetch_images, make_thumbnails, read_store_images,
                                       resample)
+from raritas.plans import assets
 
 
 def write_png(path: str, pixels: np.ndarray) -> None:
@@ -55,3 +56,25 @@ def test_fetch_and_thumbnails(spark, scratch):
     assert (thumbs["s_1.png"]["width"], thumbs["s_1.png"]["height"]) == (146, 204)
     assert len(thumbs["s_1.png"]["data"]) == 146 * 204 * 3
     assert (thumbs["s_2.png"]["width"], thumbs["s_2.png"]["height"]) == (8, 10)
+
+
+def test_second_sync_fetches_nothing(spark, scratch, monkeypatch):
+    """Made-up tables whose paths hold spaces, accents, signs that URIs encode, and a shared path."""
+    write_png(f"{scratch}/web/a.png", np.full((60, 40, 3), 200, dtype=np.uint8))
+    url = f"file://{scratch}/web/a.png"
+    paths = ["Éowyn + co/set 1_100%.png", "Éowyn + co/set 1_100%.png", "plain/s_2.png", "listed only/s_3.png"]
+    wanted = spark.createDataFrame([(f"p{i}", 0, None, "normal", url, p) for i, p in enumerate(paths)] + [("p9", 0, None, "small", url + "x", "gone/s.png")],
+                                   "print_id string, face_index int, face_name string, image_size string, url string, path string")
+    listing = spark.createDataFrame([(paths[3], 5)], "path string, length long")
+    log = spark.createDataFrame([], "attempt_id long, print_id string, face_name string, image_size string, url string, path string, "
+                                    "outcome string, http_status int, error string, bytes long, attempted_at timestamp")
+    monkeypatch.setattr(assets, "manifest", lambda *_: wanted)
+    monkeypatch.setattr(assets, "image_files", lambda *_: listing)
+    monkeypatch.setattr(assets, "fetch_log", lambda *_: log)
+
+    first = assets.sync_card_images(spark, scratch).first()
+    assert (first.cards, first.stored, first.failed, first.fetched_normal) == (4, 3, 1, 3)
+    again = assets.fetch_card_images(spark, scratch).collect()
+    assert [(r.path, r.outcome) for r in again] == [("gone/s.png", "exception")]
+    made = {r.path: r.width for r in assets.make_thumbnails(spark, scratch).collect()}
+    assert made == {paths[0]: 146, paths[2]: 146, paths[3]: None}
