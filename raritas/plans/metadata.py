@@ -18,7 +18,7 @@ from raritas.operators.features import (TOKEN_FAMILIES, TokenVocabulary, encode,
                                         fit_vocabulary_frame, prepare_rows,
                                         token_long_form)
 from raritas.operators.split import stratified_folds, stratified_split
-from raritas.session import run_folder
+from raritas.session import finish_run, new_run, run_folder
 from raritas.sources.csv_io import read_csv, write_csv
 from raritas.sources.tables import METADATA_SCHEMA, read_table, write_tables
 
@@ -100,12 +100,16 @@ def sample_metadata_rows(spark: SparkSession, root: str, n: int = 10,
 
 
 def export_metadata_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Write the metadata as CSV with a header and read it back unchanged."""
-    out = f"{run_folder(spark, 'export_metadata_csv')}/card_metadata_csv"
-    if not write_csv(metadata(spark, root), out):
-        # Nothing to export: earlier output is kept and this run has none.
+    """Write the metadata as CSV with a header and read it back unchanged.
+
+    Without rows there is nothing to export: the result is empty and the
+    export of the last run stays the current one.
+    """
+    out = new_run(spark, "export_metadata_csv", root)
+    if not write_csv(metadata(spark, root), f"{out}/card_metadata_csv"):
         return spark.createDataFrame([], METADATA_SCHEMA)
-    return read_csv(spark, out, METADATA_SCHEMA)
+    finish_run(spark, out)
+    return read_csv(spark, f"{out}/card_metadata_csv", METADATA_SCHEMA)
 
 
 def labelled_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from raritas.operators.cleaning import cast_numeric, drop_incomplete, numeric_profile
 from raritas.operators.scale import min_max
 from raritas.operators.split import random_split
-from raritas.session import run_folder
-from raritas.sources.csv_io import publish, sheet_table
+from raritas.session import current_run, finish_run, new_run
+from raritas.sources.csv_io import publish, read_published, sheet_table
 from raritas.sources.tables import read_table
 
 #: Columns of the raw export, in order.
@@ -63,10 +63,11 @@ def clean_and_scale(table: DataFrame) -> DataFrame:
 def clean_and_scale_published(spark: SparkSession, root: str) -> DataFrame:
     """Clean and scale the 'train' sheet; publish the result as 'processed'."""
     result = clean_and_scale(train_sheet(spark, root))
-    out = run_folder(spark, "clean_and_scale_published")
+    out = new_run(spark, "clean_and_scale_published", root)
     result.write.mode("overwrite").parquet(f"{out}/processed_parquet")
     result = spark.read.parquet(f"{out}/processed_parquet")
     publish({"processed": result}, f"{out}/published", PUBLISH_BATCH)
+    finish_run(spark, out)
     return result
 
 
@@ -111,10 +112,20 @@ def split_export(raw: DataFrame, seed: int = 42, test_share: float = 0.3) -> Dat
 
 def split_and_publish_printings(spark: SparkSession, root: str) -> DataFrame:
     """Every raw printing row as nine text columns with its split; published."""
-    out = run_folder(spark, "split_and_publish_printings")
+    out = new_run(spark, "split_and_publish_printings", root)
     split = split_export(read_table(spark, root, "card_printings"))
     split.write.mode("overwrite").parquet(f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
     publish({name: split.where(F.col("split") == name).drop("split")
              for name in ("train", "test")}, f"{out}/published", PUBLISH_BATCH)
+    finish_run(spark, out)
     return split
+
+
+def published_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The latest published 'train', 'test' or 'processed' table, as text."""
+    job = "clean_and_scale_published" if name == "processed" else "split_and_publish_printings"
+    out = current_run(spark, job, root)
+    if out is None:
+        raise FileNotFoundError(f"{name!r} was never published for {root}")
+    return read_published(spark, f"{out}/published", name)

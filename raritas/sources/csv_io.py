@@ -37,13 +37,14 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, max_rows_per_file: int | None = None) -> bool:
-    """Overwrite ``path`` with ``df`` as headed CSV; skip when ``df`` is empty.
+def write_csv(df: DataFrame, path: str, max_rows_per_file: int | None = None,
+              keep_if_empty: bool = True) -> bool:
+    """Overwrite ``path`` with ``df`` as headed CSV.
 
-    Returns whether anything was written (an empty input keeps the earlier
-    output, as the export jobs require).
+    An empty ``df`` keeps the earlier output, as exports require, unless
+    ``keep_if_empty`` is off.  Returns whether anything was written.
     """
-    if df.isEmpty():
+    if keep_if_empty and df.isEmpty():
         return False
     writer = df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
     if max_rows_per_file:
@@ -71,9 +72,10 @@ def publish(tables: dict[str, DataFrame], root: str, max_rows: int = 1000) -> di
     """Create or replace named text tables below ``root`` in bounded files.
 
     Each table is headed CSV in ``<root>/<name>``, split into files of at most
-    ``max_rows`` rows; writing a table replaces the earlier one.
+    ``max_rows`` rows; a table replaces the earlier one,
+    even if it is empty.
     """
-    return {name: write_csv(df, f"{root.rstrip('/')}/{name}", max_rows)
+    return {name: write_csv(df, f"{root.rstrip('/')}/{name}", max_rows, keep_if_empty=False)
             for name, df in tables.items()}
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from raritas.operators import assets, metrics
 from raritas.operators.versions import latest_by
 from raritas.plans.assets import card_metadata_from
-from raritas.session import run_folder
+from raritas.session import job_folder
 from raritas.sources.tables import (FETCH_LOG_SCHEMA, MONITOR_RUN_SCHEMA, PRINTING_SCHEMA,
                                     read_table)
 from raritas.streaming.upsert import current, delta_writer, file_stream, run_to_end
@@ -35,7 +35,7 @@ def latest_printings_stream(spark: SparkSession, source: str, out: str,
 
 def stream_latest_printings(spark: SparkSession, root: str) -> DataFrame:
     """One row per printing, its latest version, kept current from a stream."""
-    return latest_printings_stream(spark, root, run_folder(spark, "stream_latest_printings"))
+    return latest_printings_stream(spark, root, job_folder(spark, "stream_latest_printings", root))
 
 
 #: A fetch target's state: its latest attempt.
@@ -61,7 +61,7 @@ def fetch_summary_stream(spark: SparkSession, source: str, out: str,
 
 def stream_image_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
     """The fetch summary, kept current while attempts arrive late and out of order."""
-    return fetch_summary_stream(spark, root, run_folder(spark, "stream_image_fetch_summary"))
+    return fetch_summary_stream(spark, root, job_folder(spark, "stream_image_fetch_summary", root))
 
 
 def quality_alerts_stream(spark: SparkSession, source: str, out: str,
@@ -78,7 +78,7 @@ def quality_alerts_stream(spark: SparkSession, source: str, out: str,
 
 def stream_quality_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alert verdict and reason per monitoring run, each run judged once."""
-    return quality_alerts_stream(spark, root, run_folder(spark, "stream_quality_alerts"))
+    return quality_alerts_stream(spark, root, job_folder(spark, "stream_quality_alerts", root))
 
 
 #: Metadata rows carry the batch that produced them; a later batch wins.
@@ -136,7 +136,7 @@ def card_metadata_stream(spark: SparkSession, source: str, out: str,
 
 def stream_card_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Card metadata (keyed by print_id) maintained from a printing stream."""
-    return card_metadata_stream(spark, root, run_folder(spark, "stream_card_metadata"))
+    return card_metadata_stream(spark, root, job_folder(spark, "stream_card_metadata", root))
 
 
 __all__ = ["stream_latest_printings", "stream_image_fetch_summary", "stream_quality_alerts",
