@@ -2,11 +2,16 @@
 
 Words that make up at least ``FREQUENT`` of all training tokens, and the end of a
 text, are predicted one by one; the others by a group that their last letters
-choose, and inside the group by their corpus count.  The model combines learned
-vectors of the last two predicted items linearly and compares the result with an
-output vector of each item.  Training uses noise-contrastive estimation, so no
-step sums over all items; scores are normalised exactly, by one batched matrix
-product for each distinct context.
+choose, a class of that group, and then as a word of that class.  The model
+combines learned vectors of the last two predicted items linearly and compares
+the result with an output vector of each item, class and word.  Training of items
+uses noise-contrastive estimation, so no step sums over all of them; scores are
+normalised exactly, by one batched matrix product for each distinct context.
+
+Classes and the words in each both grow with the square root of the vocabulary,
+so a choice stays cheap.  Class vectors belong to the model that every task gets.
+Word vectors can outgrow it: all places of a class's words go to one task, which
+learns their vectors and sends back how likely each text's words are.
 
 Counts and training cover all training texts.  Each task trains on its own chunks
 from a common start, and the tasks' models are averaged by their numbers of
@@ -23,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raritas.llm.chunks import Chunk, count_everywhere, opened, pack, totals_of, with_totals
-from raritas.llm.tables import store
+from raritas.llm.chunks import RANGE_BYTES, Chunk, count_everywhere, free_numbers, opened, pack, press_numbers, totals_of, with_totals
+from raritas.llm.tables import sorted_groups, store
 from raritas.llm.words import lower_ascii, mix, word_bounds, word_codes
 
 FREQUENT = 1 / 2000
@@ -34,6 +39,9 @@ CONTEXT = 2
 NOISE = 40
 BATCH = 2048
 RATE = 0.15
+#: Times a word must occur in training to get a vector; rarer words of a class share one.
+LEAST = 3
+CHOICE_RATE = 0.2
 
 _GROUP = np.uint64(GROUPS - 1)
 END = np.uint64(0xE2D << 40)  # its group is 0
@@ -69,9 +77,11 @@ class Vocabulary:
     keys: np.ndarray
     counts: np.ndarray
     group_tokens: np.ndarray
-    group_types: np.ndarray
     n_tokens: int
     n_types: int
+    #: Binary digits of a class's number inside its group, and the weight of each class by counts.
+    class_bits: int
+    class_weights: np.ndarray
 
     def items(self, keys: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
@@ -84,28 +94,76 @@ class Vocabulary:
         return weight / weight.sum()
 
 
+def by_group(keys: np.ndarray) -> np.ndarray:
+    """Keys with the group moved to the front, so that a class is a range of them."""
+    return keys >> np.uint64(7) | (keys & _GROUP) << np.uint64(57)
+
+
+@dataclass
+class Choice:
+    """An exact softmax over a few items, given context vectors that stay as they are."""
+
+    output: np.ndarray
+    bias: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def start(cls, weights: np.ndarray) -> Choice:
+        """By ``weights`` alone, whatever the context."""
+        return cls(np.zeros((len(weights), WIDTH), np.float32), np.log(weights / weights.sum()).astype(np.float32),
+                   np.ones((len(weights), WIDTH), np.float32))
+
+    def _logs(self, hidden: np.ndarray) -> np.ndarray:
+        scores = hidden @ self.output.T + self.bias
+        scores -= scores.max(axis=1, keepdims=True)
+        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+
+    def learn(self, hidden: np.ndarray, items: np.ndarray) -> None:
+        """One step; steps shorten as a vector has moved more."""
+        error = -np.exp(self._logs(hidden))
+        error[np.arange(len(items)), items] += 1
+        slope = error.T @ hidden
+        self.squares += slope**2
+        self.output += CHOICE_RATE * slope / np.sqrt(self.squares)
+
+    def log_shares(self, hidden: np.ndarray, items: np.ndarray) -> np.ndarray:
+        return self._logs(hidden)[np.arange(len(items)), items]
+
+
 @dataclass
 class Model:
-    """Context vectors for each place before a token, output vectors and biases."""
+    """Context vectors for each place before a token, output vectors and biases, and output vectors of classes."""
 
     context: np.ndarray
     output: np.ndarray
     bias: np.ndarray
+    classes: np.ndarray
 
     @classmethod
     def start(cls, vocabulary: Vocabulary) -> Model:
         draw, n = np.random.default_rng(5), len(vocabulary.shares)
         return cls(draw.normal(0, 0.3, (CONTEXT, n, WIDTH)).astype(np.float32), draw.normal(0, 0.3, (n, WIDTH)).astype(np.float32),
-                   np.log(vocabulary.shares).astype(np.float32))
+                   np.log(vocabulary.shares).astype(np.float32), np.zeros((len(vocabulary.class_weights), WIDTH), np.float32))
 
     def pack(self) -> np.ndarray:
-        return np.concatenate([self.context.ravel(), self.output.ravel(), self.bias]).astype(np.float64)
+        return np.concatenate([self.context.ravel(), self.output.ravel(), self.bias, self.classes.ravel()]).astype(np.float64)
 
     @classmethod
-    def unpack(cls, numbers: np.ndarray) -> Model:
-        n = len(numbers) // (CONTEXT * WIDTH + WIDTH + 1)
-        context, output, bias = np.split(numbers.astype(np.float32), [CONTEXT * n * WIDTH, (CONTEXT + 1) * n * WIDTH])
-        return cls(context.reshape(CONTEXT, n, WIDTH), output.reshape(n, WIDTH), bias)
+    def unpack(cls, numbers: np.ndarray, n: int) -> Model:
+        """The model of ``n`` items that ``pack`` made ``numbers`` of."""
+        context, output, bias, classes = np.split(
+            numbers.astype(np.float32), [CONTEXT * n * WIDTH, (CONTEXT + 1) * n * WIDTH, (CONTEXT + 1) * n * WIDTH + n])
+        return cls(context.reshape(CONTEXT, n, WIDTH), output.reshape(n, WIDTH), bias, classes.reshape(-1, WIDTH))
+
+    def hidden(self, before: np.ndarray) -> np.ndarray:
+        return self.context[0][before[:, 0]] + self.context[1][before[:, 1]]
+
+    def choices(self, vocabulary: Vocabulary) -> list[Choice]:
+        """The choice of a class in each group; learning it changes this model."""
+        found = [Choice.start(w) for w in vocabulary.class_weights.reshape(GROUPS, -1)]
+        for choice, own in zip(found, self.classes.reshape(GROUPS, -1, WIDTH)):
+            choice.output = own
+        return found
 
     def train(self, before: np.ndarray, items: np.ndarray, shares: np.ndarray, draw: np.random.Generator, rate: float) -> None:
         """One pass over tokens and their contexts by noise-contrastive estimation."""
@@ -145,6 +203,49 @@ class Model:
         return np.einsum("ij,ij->i", hidden[at], self.output[items]) + self.bias[items] - total[at]
 
 
+def _by_choice(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Places of each group's tokens, in batches."""
+    order = np.argsort(groups, kind="stable")
+    edges = np.searchsorted(groups[order], np.arange(groups.max(initial=-1) + 2))
+    for group in np.flatnonzero(edges[1:] > edges[:-1]):
+        for begin in range(edges[group], edges[group + 1], BATCH):
+            yield int(group), order[begin:min(begin + BATCH, edges[group + 1])]
+
+
+def choose_words(model: Model, words: np.ndarray, before: np.ndarray, trained: np.ndarray, class_bits: int) -> np.ndarray:
+    """Natural logarithms of the probabilities of words inside their classes.
+
+    ``words`` are all places of the classes' words, as ``by_group`` codes them.
+    Vectors are learned from the places where ``trained`` holds.  Each class keeps
+    room for one unseen word.
+    """
+    kinds, at = np.unique(words, return_inverse=True)
+    counts = np.bincount(at, weights=trained, minlength=len(kinds))
+    of = (kinds >> np.uint64(57 - class_bits)).astype(np.int64)
+    edges = np.flatnonzero(np.concatenate(([True], of[1:] != of[:-1], [True])))
+    logs = np.empty(len(words))
+    order = np.argsort(at, kind="stable")
+    places = np.searchsorted(at[order], edges)
+    draw = np.random.default_rng(7)
+    for first, last, begin, end in zip(edges[:-1], edges[1:], places[:-1], places[1:]):
+        own = counts[first:last]
+        named = own >= LEAST
+        rest = (own[~named & (own > 0)] + 1).sum() + 1
+        item = np.where(named, np.cumsum(named) - 1, named.sum())
+        choice = Choice.start(np.append(own[named] + 1, rest))
+        inside = np.where(named, 0.0, np.log((own + 1) / rest))
+        here = order[begin:end]
+        known = draw.permutation(here[trained[here]])
+        step = min(BATCH // 2, max(16, len(known) // 64))  # small classes need many steps too
+        for i in range(0, len(known), step):
+            now = known[i:i + step]
+            choice.learn(model.hidden(before[now]), item[at[now] - first])
+        for i in range(0, len(here), BATCH):
+            now = here[i:i + BATCH]
+            logs[now] = choice.log_shares(model.hidden(before[now]), item[at[now] - first]) + inside[at[now] - first]
+    return logs
+
+
 def _add(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     order = np.argsort(rows, kind="stable")
     ranked = rows[order]
@@ -162,8 +263,8 @@ def contexts(items: np.ndarray, text: np.ndarray, end: int) -> np.ndarray:
     return before
 
 
-def learn_vocabulary(totals: DataFrame) -> Vocabulary:
-    """Frequent items and group sums, from the facts kept with the corpus counts."""
+def learn_vocabulary(totals: DataFrame, range_bits: int) -> Vocabulary:
+    """Frequent items, group and class sums, from the facts kept with the corpus counts of ``2**range_bits`` key ranges."""
     facts = totals.select(F.explode("facts").alias("f")).groupBy("f.key").agg(F.sum("f.n").alias("n"), F.sum("f.types").alias("types")).toPandas()
     sums = facts[facts["key"].between(0, GROUPS - 1)].set_index("key").reindex(range(GROUPS), fill_value=0)
     n_tokens, n_types = int(sums["n"].sum()), int(sums["types"].sum())
@@ -176,8 +277,19 @@ def learn_vocabulary(totals: DataFrame) -> Vocabulary:
         keys, counts = np.append(keys, END), np.append(counts, 0)
         counts, keys = counts[np.argsort(keys)], np.sort(keys)
     group = (keys & _GROUP).astype(np.int64)
+    bits = min(range_bits, max(0, round(np.log2(max(1, n_types / GROUPS)) / 2)))
+    inside = totals.select(F.shiftright("part", range_bits - bits).alias("at"), F.explode("facts").alias("f")).where(
+        F.col("f.key").between(0, GROUPS - 1)).groupBy("at", "f.key").agg(F.sum(F.col("f.n") + F.col("f.types")).alias("n")).toPandas()
+    weights = np.ones(GROUPS << bits)
+    weights[(inside["key"].to_numpy(np.int64) << bits) + inside["at"].to_numpy(np.int64)] += inside["n"].to_numpy()
+    np.subtract.at(weights, (by_group(keys) >> np.uint64(57 - bits)).astype(np.int64), counts + (counts > 0))
     return Vocabulary(keys, counts, sums["n"].to_numpy() - np.bincount(group, weights=counts, minlength=GROUPS).astype(np.int64),
-                      sums["types"].to_numpy() - np.bincount(group, weights=counts > 0, minlength=GROUPS).astype(np.int64), n_tokens, n_types)
+                      n_tokens, n_types, bits, weights)
+
+
+def classes_of(vocabulary: Vocabulary, keys: np.ndarray) -> np.ndarray:
+    """The number of each word's class inside its group."""
+    return (by_group(keys) >> np.uint64(57 - vocabulary.class_bits)).astype(np.int64) & (1 << vocabulary.class_bits) - 1
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -186,8 +298,8 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     The model learns from the rows where ``training`` holds.  A text's tokens are its
     words, A-Z lower-cased, and one end; null texts have the end alone.  ``n_known``
     counts tokens seen in training, ``base_score`` is the log10 probability by counts
-    alone, with one added to each, and ``score`` that of the model.  Each group of
-    rare words keeps room for one unseen word.  Without training texts both treat
+    alone, with one added to each, and ``score`` that of the model.  Each class of
+    words keeps room for one unseen word.  Without training texts both treat
     every word as unseen.
     """
     chunks = pack(docs, F.coalesce(training, F.lit(False)).cast("int"), id_column, text_column)
@@ -204,13 +316,15 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
             int(keys[i].view(np.int64)): (int(totals[i]), 1) for i in often}
 
     totals = count_everywhere(chunks, _trained, facts_of=facts)
-    vocabulary = learn_vocabulary(totals)
+    range_bits = (size // RANGE_BYTES).bit_length()
+    vocabulary = learn_vocabulary(totals, range_bits)
     end = int(vocabulary.items(np.array([END]))[0])
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model, seen = shared.value, Model.start(shared.value), 0
         shares, draw = vocabulary.shares, np.random.default_rng(9)
+        choices, frequent = model.choices(vocabulary), len(vocabulary.keys)
         for batch in batches:
             for _, chunk in opened(batch):
                 keys, text = tokens_of(chunk)
@@ -219,6 +333,11 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                 own = draw.permutation(own)
                 model.train(before[own], items[own], shares, draw, RATE)
                 seen += len(own)
+                if vocabulary.class_bits:
+                    own = own[items[own] >= frequent]
+                    inside = classes_of(vocabulary, keys[own])
+                    for group, now in _by_choice(items[own] - frequent):
+                        choices[group].learn(model.hidden(before[own[now]]), inside[now])
         if seen:
             yield pa.record_batch([pa.array([seen]), pa.array([(model.pack() * seen).tobytes()])], ["n", "model"])
 
@@ -235,27 +354,78 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     some = max(1, int(parts.count() ** 0.5))
     merged = parts.repartition(some).mapInArrow(add, "n long, model binary").coalesce(1).mapInArrow(add, "n long, model binary").first()
     model = docs.sparkSession.sparkContext.broadcast(
-        Model.unpack(np.frombuffer(merged.model) / merged.n) if merged else Model.start(vocabulary))
+        Model.unpack(np.frombuffer(merged.model) / merged.n, len(vocabulary.shares)) if merged else Model.start(vocabulary))
+
+    # A part holds whole classes.
+    part_bits = min(range_bits, 7 + vocabulary.class_bits)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = shared.value
+        frequent, n_items = len(vocabulary.keys), len(vocabulary.shares)
+        for batch in batches:
+            for i, chunk in opened(batch):
+                keys, text = tokens_of(chunk)
+                items = vocabulary.items(keys)
+                rare = np.flatnonzero(items >= frequent)
+                words = by_group(keys[rare])
+                order = np.argsort(words, kind="stable")
+                words, rare = words[order], rare[order]
+                before = contexts(items, text, end)[rare]
+                pairs, texts = before[:, 0] * n_items + before[:, 1], text[rare] * 2 + (chunk.marks[text[rare]] == 1)
+                cuts = np.searchsorted(words, np.arange(1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits)) if part_bits else np.array([0])
+                rows = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(words)])) if b > a]
+                if rows:
+                    yield pa.record_batch(
+                        [pa.array([p for p, _, _ in rows], pa.int32()), pa.array([batch["chunk"][i].as_py()] * len(rows)), pa.array([int(b - a) for _, a, b in rows]),
+                         *(pa.array([press_numbers(x[a:b]) for _, a, b in rows]) for x in (words, pairs, texts))],
+                        ["part", "chunk", "n", "words", "pairs", "texts"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_items = len(shared.value.shares)
+
+        def work(group: pa.Table) -> Iterator[pa.RecordBatch]:
+            sizes = group["n"].to_pylist()
+            words, pairs, texts = (np.concatenate([free_numbers(x, n).astype(kind) for x, n in zip(group[c].to_pylist(), sizes)])
+                                   for c, kind in (("words", np.uint64), ("pairs", np.int64), ("texts", np.int32)))
+            logs = choose_words(model.value, words, np.stack((pairs // n_items, pairs % n_items), axis=1), texts % 2 == 1, shared.value.class_bits)
+            ends = np.cumsum(sizes)
+            for chunk, stop, n in zip(group["chunk"].to_pylist(), ends, sizes):
+                named, at = np.unique(texts[stop - n:stop] // 2, return_inverse=True)
+                sums = np.bincount(at, weights=logs[stop - n:stop]).astype(np.float32)
+                yield pa.record_batch([pa.array([chunk]), pa.array([named], pa.list_(pa.int32())), pa.array([sums], pa.list_(pa.float32()))],
+                                      ["chunk", "texts", "logs"])
+        yield from sorted_groups(batches, ["part"], work)
+
+    inner = store(chunks.mapInArrow(place, "part int, chunk long, n long, words binary, pairs binary, texts binary").repartition("part")
+                  .sortWithinPartitions("part", "chunk").mapInArrow(choose, "chunk long, texts array<int>, logs array<float>"), "word_logs")
+    inner = inner.groupBy("chunk").agg(F.flatten(F.collect_list("texts")).alias("texts"), F.flatten(F.collect_list("logs")).alias("logs"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
+        choices = model.value.choices(vocabulary)
         frequent = len(vocabulary.keys)
         for batch in batches:
             for i, chunk in opened(batch):
                 keys, text = tokens_of(chunk)
                 counts = totals_of(batch, i)[np.unique(keys, return_inverse=True)[1]]
                 items = vocabulary.items(keys)
-                logs = model.value.log_shares(contexts(items, text, end), items).astype(np.float64)
-                rare = items >= frequent
-                group = items[rare] - frequent
-                logs[rare] += np.log((counts[rare] + 1) / (vocabulary.group_tokens[group] + vocabulary.group_types[group] + 1))
+                before = contexts(items, text, end)
+                logs = model.value.log_shares(before, items).astype(np.float64)
+                if vocabulary.class_bits:
+                    rare = np.flatnonzero(items >= frequent)
+                    inside = classes_of(vocabulary, keys[rare])
+                    for group, now in _by_choice(items[rare] - frequent):
+                        logs[rare[now]] += choices[group].log_shares(model.value.hidden(before[rare[now]]), inside[now])
                 base = np.log10(counts + 1) - np.log10(vocabulary.n_tokens + 1.0 * (vocabulary.n_types + 1))
                 n = len(chunk.ends)
+                scores = np.bincount(text, weights=logs, minlength=n)
+                if batch["texts"][i].is_valid:
+                    scores += np.bincount(np.asarray(batch["texts"][i].values), weights=np.asarray(batch["logs"][i].values), minlength=n)
                 yield pa.record_batch(
                     [chunk.doc_ids, pa.array(np.bincount(text, minlength=n)), pa.array(np.bincount(text, weights=counts > 0, minlength=n).astype(np.int64)),
                      pa.array(np.full(n, vocabulary.n_tokens)), pa.array(np.bincount(text, weights=base, minlength=n)),
-                     pa.array(np.bincount(text, weights=logs, minlength=n) / np.log(10))],
+                     pa.array(scores / np.log(10))],
                     ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return with_totals(chunks, totals).select("n_bytes", "doc_ids", "marks", "ends", "body", "parts").mapInArrow(
+    return with_totals(chunks, totals).join(inner, "chunk", "left").select("n_bytes", "doc_ids", "marks", "ends", "body", "parts", "texts", "logs").mapInArrow(
         score, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("id", id_column)

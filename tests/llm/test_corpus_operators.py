@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from raritas.llm.containment import find_leaks
 from raritas.llm.language_id import learn_languages, predict_language
-from raritas.llm.language_model import score_texts
+from raritas.llm.language_model import WIDTH, Model, choose_words, score_texts
 from raritas.llm.mixing import fit_budget, mix_sources
 from raritas.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from raritas.llm.neighbours import nearest_neighbours
@@ -198,6 +198,16 @@ def test_base_scores_by_hand_and_model_beats_them(spark, docs, texts):
     assert held[0] > 0.9 * held[1]
 
 
+def test_rare_words_follow_their_contexts():
+    # Each of 400 words of a class comes after only one of eight items.
+    draw = np.random.default_rng(1)
+    model = Model(*(draw.normal(size=size).astype(np.float32) for size in ((2, 8, WIDTH), (8, WIDTH), 8, (1, WIDTH))))
+    before = np.stack((draw.integers(0, 8, 40_000), np.zeros(40_000, int)), axis=1)
+    words = (before[:, 0] * 50 + draw.integers(0, 50, 40_000)).astype(np.uint64)
+    logs = choose_words(model, words, before, np.arange(40_000) % 5 > 0, 0)
+    assert logs[::5].mean() > np.log(1 / 400) + 1
+
+
 def test_languages_on_held_out_texts(spark):
     draw = random.Random(4)
     words = {"en": "the house was near river with green trees and they walked home".split(), "de": "das haus stand nahe am fluss mit grünen bäumen und sie gingen heim".split(),
