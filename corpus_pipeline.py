@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raritas.llm.containment import find_leaks
+from raritas.llm.containment import find_leaks, words
 from raritas.llm.mixing import mix_sources
 from raritas.llm.near_duplicates import drop_near_duplicates
 from raritas.llm.queries import END_ID, tokenizer_spec
@@ -29,8 +29,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def reject_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    leaks = store(find_leaks(docs, read(spark, tables_dir, "benchmark")).select("doc_id").distinct(), "leaks")
+    """Documents that contain no benchmark item.
+
+    An item of fewer than five words, such as a lone "yes", also occurs in texts that
+    have nothing to do with it, so it rejects only a document whose whole text it is.
+    """
+    items = read(spark, tables_dir, "benchmark").select("item_id", "text", words("text").alias("whole"))
+    short = items.where(F.size("whole").between(1, 4)).select("whole").distinct()
+    alike = docs.select("doc_id", words("text").alias("whole")).where(F.size("whole").between(1, 4)).join(small(short), "whole")
+    found = find_leaks(docs, items.where(F.size("whole") >= 5))
+    leaks = store(found.select("doc_id").union(alike.select("doc_id")).distinct(), "leaks")
     return docs.join(small(leaks), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from raritas.llm.containment import find_leaks
 from raritas.llm.language_id import learn_languages, predict_language
 from raritas.llm.language_model import WIDTH, Model, choose_words, score_texts
@@ -162,6 +163,14 @@ def test_leaks_against_all_pairs(spark, docs, texts):
     assert "Python" not in found._jdf.queryExecution().toString() and "Arrow" not in found._jdf.queryExecution().toString()
 
 
+def test_short_benchmark_items_reject_only_their_own_text(spark, tmp_path):
+    passage = "one long passage of a benchmark that nobody else wrote"
+    spark.createDataFrame([(1, "yes"), (2, passage), (3, None), (4, "to be or not")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, "She said yes to all of it."), (2, "Yes!"), (3, f"before {passage} after"), (4, "to be or not to be"), (5, "To be, or not"), (6, None), (7, "no")]
+    left = corpus_pipeline.reject_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert left.columns == ["doc_id", "text"] and sorted(r.doc_id for r in left.collect()) == [1, 4, 6, 7]
+
+
 def test_neighbours_reach_the_recall_and_skip_odd_vectors(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(30, 12))
