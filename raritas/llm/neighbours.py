@@ -25,9 +25,10 @@ from raritas.llm.tables import small, store
 SAMPLE = 20_000
 TRIALS = 128
 BRANCHES = 8
-#: Sampled vectors in a leaf, at most, and rows of a leaf compared in one task.
+#: Sampled vectors in a leaf, at most, and rows and queries of a leaf compared at once, about.
 LEAF = 150
 BLOCK_ROWS = 20_000
+BLOCK_QUERIES = 20_000
 
 
 @dataclass
@@ -100,6 +101,27 @@ def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.asarray(column.flatten(), dtype=np.float64).reshape(-1, width)
 
 
+def in_blocks(asked: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Queries and rows as ``id, vector, leaf, query_block, row_block``.
+
+    ``asked`` has a row for each leaf a query visits.  Both sides of a leaf are cut
+    into blocks, so one crowded place does not fill a task, and each two blocks of a
+    leaf meet under one pair of numbers.  Rows of leaves without queries are left out.
+    """
+    def count(rows: DataFrame, most: int, name: str) -> DataFrame:
+        return rows.groupBy("leaf").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
+
+    blocks = small(store(count(asked, BLOCK_QUERIES, "queries").join(count(index, BLOCK_ROWS, "rows"), "leaf"), "leaf_blocks"))
+
+    def place(side: DataFrame, own: str, other: str) -> DataFrame:
+        return side.select("id", "vector", "leaf").join(blocks, "leaf").select(
+            "id", "vector", "leaf", F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias("own"),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("other"))
+
+    return (place(asked, "queries", "rows").withColumnsRenamed({"own": "query_block", "other": "row_block"}),
+            place(index, "rows", "queries").withColumnsRenamed({"own": "row_block", "other": "query_block"}))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.97, id_column: str = "vec_id",
                        vector_column: str = "embedding") -> DataFrame:
     """``query_id, rank, id, score``: the ``k`` rows with the largest inner product found for each query.
@@ -132,18 +154,13 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float
     index = store(sound.mapInArrow(file, f"id {kind}, vector array<double>, query boolean, leaf int"), "vector_index")
     visits = _calibrate(index, tree, k, recall, width)
 
-    # A leaf that holds many rows is compared in blocks, so one crowded place does not fill a task.
-    blocks = store(index.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "leaf_blocks")
-    filed = index.join(small(blocks), "leaf").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ways = [tree.value.visit(q, visits) for q in _matrix(batch.column(1), width)]
             yield pa.record_batch([*batch.columns, pa.array(ways, pa.list_(pa.int32()))], ["id", "vector", "ways"])
 
-    asked = index.where("query").select("id", "vector").mapInArrow(route, f"id {kind}, vector array<double>, ways array<int>").select(
-        "id", "vector", F.explode("ways").alias("leaf")).join(small(blocks), "leaf").select(
-        "id", "vector", "leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    routed = store(index.where("query").select("id", "vector").mapInArrow(route, f"id {kind}, vector array<double>, ways array<int>"), "routes")
+    asked, filed = in_blocks(routed.select("id", "vector", F.explode("ways").alias("leaf")), index)
 
     def compare(queries: pa.Table, rows: pa.Table) -> pa.Table:
         if not queries.num_rows or not rows.num_rows:
@@ -164,7 +181,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float
         return pa.table({"query_id": np.concatenate([o[0] for o in out]), "id": np.concatenate([o[1] for o in out]),
                          "score": np.concatenate([o[2] for o in out])})
 
-    found = asked.groupBy("leaf", "block").cogroup(filed.select("id", "vector", "leaf", "block").groupBy("leaf", "block")).applyInArrow(
+    group = ["leaf", "query_block", "row_block"]
+    found = asked.groupBy(*group).cogroup(filed.groupBy(*group)).applyInArrow(
         compare, f"query_id {kind}, id {kind}, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

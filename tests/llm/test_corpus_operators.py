@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from raritas.llm import neighbours
 from raritas.llm.containment import find_leaks
 from raritas.llm.language_id import learn_languages, predict_language
 from raritas.llm.language_model import WIDTH, Model, choose_words, score_texts
@@ -171,6 +172,19 @@ def test_short_benchmark_items_reject_only_their_own_text(spark, tmp_path):
     assert left.columns == ["doc_id", "text"] and sorted(r.doc_id for r in left.collect()) == [1, 4, 6, 7]
 
 
+def test_crowded_leaves_are_compared_in_blocks_of_both_sides(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 50)
+    index = spark.range(1000).selectExpr("id", "array(1D) AS vector", "int(id % 10 = 0) AS leaf")
+    asked = spark.range(600).selectExpr("id", "array(1D) AS vector", "0 AS leaf")
+    queries, rows = neighbours.in_blocks(asked, index)
+    group = ["leaf", "query_block", "row_block"]
+    assert queries.groupBy(*group).count().agg(F.max("count")).first()[0] < 100
+    assert rows.groupBy(*group).count().agg(F.max("count")).first()[0] < 200
+    met = queries.select(*group, F.col("id").alias("query")).join(rows, group)
+    assert met.count() == met.select("query", "id").distinct().count() == 600 * 900
+
+
 def test_neighbours_reach_the_recall_and_skip_odd_vectors(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(30, 12))
