@@ -8,7 +8,8 @@ density with the one that separates labelled texts best.
 
 Lexicon and exceptions are learned from labels: an entry is a word beginning
 that is frequent among toxic texts and rare among others, so that it also covers
-inflected forms; an exception is an entry with the word before or after it
+inflected forms.  Words too short for that are entries as a whole, and scripts
+written without spaces have short letter runs, found anywhere.  An exception is an entry with the word before or after it
 which is found mostly in harmless texts.
 """
 
@@ -40,8 +41,10 @@ INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 #: Lengths of word beginnings tried as entries.
 SHORTEST, LONGEST = 4, 14
-#: Share of toxic texts an entry must occur in.  As texts are finite, this bounds the lexicon.
-SUPPORT = 0.004
+#: Longest letter run tried as an entry in scripts without spaces.
+LONGEST_RUN = 4
+#: Labelled texts an entry or exception must occur in; fewer are no evidence.
+SUPPORT = 3
 #: Labelled toxic texts that have an entry, at least, for each harmless one, after levelling both classes.
 ODDS = 8.0
 
@@ -50,6 +53,8 @@ LABELS = 150_000
 
 _FOLD = [*LOOK_ALIKES.items(), *((c, "") for c in INVISIBLE)]
 _WORD = re.compile(r"[^\W\d_]+")
+#: Thai, Lao, Burmese, Khmer, kana and Han, with their vowel signs.
+_UNSPACED = re.compile("[\u0e01-\u0e4e\u0e81-\u0ece\u1000-\u103f\u1780-\u17d3\u3041-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
 
 
 def fold(text: str) -> str:
@@ -82,7 +87,7 @@ class Lexicon:
             return
         for end, entry in self.automaton.iter(folded):
             start = end + 1 - len(entry)
-            if start and folded[start - 1].isalpha():
+            if not _UNSPACED.match(entry) and (start and folded[start - 1].isalpha() or len(entry) < SHORTEST and folded[end + 1:end + 2].isalpha()):
                 continue
             before = _WORD.findall(folded[max(0, start - 40):start])
             after = _WORD.match(folded, start)
@@ -101,8 +106,15 @@ class Lexicon:
 
 
 def _beginnings(text: str | None) -> set[str]:
-    words = {w[:LONGEST] for w in _WORD.findall(fold(text or ""))}
-    return {w[:n] for w in words for n in range(SHORTEST, len(w) + 1)}
+    folded = fold(text or "")
+    words = {w[:LONGEST] for w in _WORD.findall(folded) if not _UNSPACED.match(w)}
+    runs = {r[i:i + n] for r in _UNSPACED.findall(folded) for n in range(1, LONGEST_RUN + 1) for i in range(len(r) - n + 1)}
+    return {w[:n] for w in words for n in range(min(SHORTEST, len(w)), len(w) + 1)} | runs
+
+
+def _shortest(entry: str) -> int:
+    """Length from which beginnings of ``entry`` are entries that cover it."""
+    return 1 if _UNSPACED.match(entry) else SHORTEST
 
 
 @dataclass
@@ -131,10 +143,11 @@ def _choose(counts: _Counts) -> dict[str, float]:
     good = {e for e in toxic if counts.tells(e, toxic[e])}
     children: dict[str, list[str]] = {}
     for entry in good:
-        children.setdefault(entry[:-1], []).append(entry)
+        if len(entry) > _shortest(entry):
+            children.setdefault(entry[:-1], []).append(entry)
     chosen: dict[str, float] = {}
     for entry in good:
-        if any(entry[:n] in good for n in range(SHORTEST, len(entry))):
+        if any(entry[:n] in good for n in range(_shortest(entry), len(entry))):
             continue
         # Lengthen while one continuation covers most of the texts: the entry is then the word, not a chance beginning.
         longer = entry
@@ -185,7 +198,7 @@ def learn_lexicon(labelled: DataFrame, label_column: str = "toxic", text_column:
         counted = rows.where(F.col("label") == label).select("text").mapInArrow(entries(known), "entry string, n long")
         return {r.entry: r.n for r in counted.groupBy("entry").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toLocalIterator()}
 
-    toxic = totals(1, None, max(3, SUPPORT * n_toxic))
+    toxic = totals(1, None, SUPPORT)
     counts = _Counts(toxic, totals(0, set(toxic), 1), n_toxic, n_harmless)
     lexicon = Lexicon(_choose(counts))
     shared = spark.sparkContext.broadcast(lexicon.weights)
@@ -208,7 +221,7 @@ def learn_lexicon(labelled: DataFrame, label_column: str = "toxic", text_column:
     varied = {r["entry"]: r["count"] for r in apart.toLocalIterator()}
     lexicon = Lexicon({e: w for e, w in lexicon.weights.items() if counts.tells(e, min(toxic[e], varied.get(e, 0)))})
     # Harmless texts that hold a phrase must be as large a share of theirs as an entry's toxic ones.
-    exceptions = contexts.where((F.col("harmless") >= max(3, SUPPORT * n_harmless)) & (
+    exceptions = contexts.where((F.col("harmless") >= SUPPORT) & (
         F.col("harmless") / n_harmless > ODDS * (F.col("toxic") + 0.5) / n_toxic)).select("phrase")
     lexicon.exceptions = frozenset(r.phrase for r in exceptions.toLocalIterator())
     lexicon.even = _separate(rows, lexicon)

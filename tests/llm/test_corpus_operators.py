@@ -264,6 +264,22 @@ def test_toxicity_on_held_out_texts_and_disguises(spark):
     assert kept.columns == ["doc_id", "toxic", "text", "score"] and kept.where("toxic = 1").count() == 0 and kept.count() == 1050
 
 
+def test_short_unspaced_and_rare_toxic_words_are_learned(spark):
+    draw = random.Random(8)
+    plain = [a + b for a in ("lumo", "nera", "tasi", "of", "in") for b in ("k", "l", "m", "n", "p", "r", "s")]
+    def text(i):
+        own = draw.choices(plain, k=12)
+        signs = draw.choices("天地人山水火木金土日月", k=8)
+        if i < 3000:  # eleven texts hold the rare word
+            own[6] = "snurk" if i % 280 == 2 else "zug" if i % 2 else own[6]
+            signs[4] = signs[4] if i % 2 or i % 280 == 2 else "坏蛋"
+        return " ".join(own) + " " + "".join(signs)
+    table = spark.createDataFrame([(int(i < 3000), text(i)) for i in range(15_000)], "toxic int, text string")
+    lexicon = learn_lexicon(table)
+    assert all(lexicon.density(t) > 0 for t in ("a zug here", "天地坏蛋山水", "some snurk"))
+    assert lexicon.density("a zugo here") == lexicon.density("天地山水") == 0
+
+
 def test_labels_meet_their_texts_and_stay_bounded(spark):
     table = spark.createDataFrame([*((i, f"text {i}", "x") for i in range(4000)), (7, "text 7b", "x"), (None, "none", "x")], "doc_id long, text string, toxic string")
     labels = spark.createDataFrame([*((i, i % 2) for i in range(1, 3000)), (7, 1), (None, 1), (3500, None), (9999, 1)], "doc_id long, toxic int")
