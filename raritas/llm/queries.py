@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from raritas.llm.containment import find_leaks
 from raritas.llm.language_id import learn_languages, predict_language
 from raritas.llm.language_model import score_texts
+from raritas.llm.lexical_search import rank_documents
 from raritas.llm.mixing import mix_sources
 from raritas.llm.near_duplicates import near_duplicates
 from raritas.llm.neighbours import nearest_neighbours
@@ -19,7 +20,15 @@ from raritas.llm.tables import read, remainder
 from raritas.llm.token_counts import count_tokens
 from raritas.llm.token_files import read_token_files, write_token_files
 from raritas.llm.toxicity import labelled_texts, learn_lexicon, score_toxicity
-
+from raritas.llm.url_rules import Entry, judge_urls
+
+#: Parts of the web that crawls skip, and exceptions to them.
+URL_ENTRIES = (
+    Entry("net", "/", "block"),
+    Entry("example.net", "/en/", "allow"),
+    Entry("example.com", "/de/", "block"),
+    Entry("org", "/fr/", "allow"),
+)
 #: Written after each document in token files.
 END_ID = 2
 
@@ -86,3 +95,13 @@ def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFram
     docs = read(spark, tables_dir, "documents")
     return score_texts(docs, remainder("doc_id", 7) != 2).select(
         "doc_id", (remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which crawled pages the url entries allow."""
+    return judge_urls(read(spark, tables_dir, "pages"), URL_ENTRIES)
