@@ -65,10 +65,9 @@ class Trie:
 
     def _fitting(self, host: str, path: str) -> Iterator[Entry]:
         node, segments = 0, path.split("/")
-        for label in ("", *reversed(host.split("."))):
-            # The root holds entries for every host, the others those for their label and all below.
-            node = self.steps.get((node, label)) if label or node else node
-            if node is None:
+        for label in (None, *reversed(host.split("."))):
+            # The first node holds entries for every host, the others those for their label and all below.
+            if label is not None and (node := self.steps.get((node, label))) is None:
                 return
             at = self.steps.get((node, "/"))
             for segment in segments:
