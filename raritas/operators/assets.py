@@ -184,3 +184,18 @@ def retry_backlog(log: DataFrame) -> DataFrame:
 
 def rank_within(df: DataFrame, part: list[str], order: list[Column]) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+
+
+def damaged_files(listing: DataFrame, log: DataFrame) -> DataFrame:
+    """path, fault and last_stored_at of every file that is empty or missing.
+
+    'empty' paths are listed, but never with a length above 0.  'missing' ones are
+    not listed although an attempt fetched them or found them in place.  Both sides
+    shrink to one row per path before they meet; later failed attempts change
+    nothing, and null paths are ignored.
+    """
+    listed = listing.where("path is not null").groupBy("path").agg(F.max("length").alias("length"), F.lit(True).alias("listed"))
+    stored = log.where(F.col("path").isNotNull() & F.col("outcome").isin("fetched", "skipped_existing")).groupBy("path").agg(
+        F.max("attempted_at").alias("last_stored_at"))
+    fault = F.when(F.col("listed").isNull(), "missing").when(F.coalesce("length", F.lit(0)) <= 0, "empty")
+    return listed.join(stored, "path", "full").select("path", fault.alias("fault"), "last_stored_at").where("fault is not null")

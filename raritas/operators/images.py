@@ -9,7 +9,8 @@ is complete and a retried task goes on where the last one stopped.
 
 Stored images are decoded by Spark's ``image`` source (on the executors) and
 resampled with a separable Lanczos filter in NumPy, two small matrix products
-per channel, ignoring the aspect ratio.  Small images pass through.
+per channel, ignoring the aspect ratio.  Small images pass through.  Images that
+wait as bytes in a table column are decoded in the tasks themselves.
 """
 
 from __future__ import annotations
@@ -22,10 +23,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from raritas.operators.png import decode_png
+
 # The task functions below run in Python workers; shipping this module's code
 # with them lets executors run it even where the package is not installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -154,6 +158,46 @@ def make_thumbnails(images: DataFrame, width: int = THUMBNAIL_WIDTH,
     return flat.mapInPandas(run, THUMBNAIL_SCHEMA)
 
 
+#: OpenCV type of each number of channels, as Spark's image source writes it.
+IMAGE_MODES = {1: 0, 3: 16, 4: 24}
+
+#: Images a task turns into pixels before it passes them on.
+IMAGES_AT_ONCE = 16
+
+
+def thumbnails_of_bytes(images: DataFrame, width: int = THUMBNAIL_WIDTH, height: int = THUMBNAIL_HEIGHT) -> DataFrame:
+    """One thumbnail for each row of ``images(image_id, path, image_size, content)``.
+
+    ``content`` holds the fetched bytes.  Normal and large images are resampled to
+    ``width`` x ``height``, others keep their pixels.  Pixels come in the layout of
+    Spark's image source (rows from the top, blue before red).  Content that is
+    null, empty or no image keeps its row without data.
+    """
+    def pixels(content: bytes | None, image_size: str | None) -> tuple:
+        image = decode_png(content)
+        if image is None:
+            return (None,) * 5
+        if image.shape[2] == 2:  # grey with alpha: no such image type, so the alpha goes
+            image = image[:, :, :1]
+        if image_size in RESAMPLED_SIZES:
+            image = resample(image, width, height)
+        channels = image.shape[2]
+        order = [0] if channels == 1 else [2, 1, 0, 3][:channels]
+        return (*image.shape, IMAGE_MODES[channels], np.ascontiguousarray(image[:, :, order]).tobytes())
+
+    def run(batches):
+        for batch in batches:
+            for begin in range(0, batch.num_rows, IMAGES_AT_ONCE):
+                part = batch.slice(begin, IMAGES_AT_ONCE)
+                made = [pixels(c.as_py(), s.as_py()) for c, s in zip(part["content"], part["image_size"])]
+                kinds = (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
+                yield pa.record_batch([part["image_id"], part["path"], part["image_size"], *(pa.array(c, k) for c, k in zip(zip(*made), kinds))],
+                                      ["image_id", "path", "image_size", "height", "width", "n_channels", "mode", "data"])
+
+    return images.select("image_id", "path", "image_size", "content").mapInArrow(
+        run, "image_id long, path string, image_size string, height int, width int, n_channels int, mode int, data binary")
+
+
 def path_in_store(origin: str, store_root: str) -> Column:
     """The path below ``store_root`` of a file that the image source names by an encoded URI."""
     # Decoding turns '+' into a space, as in web forms, so it is encoded first.

@@ -87,6 +87,26 @@ def classification_report(df: DataFrame, label: str, pred: str,
     return rows.unionByName(summary)
 
 
+def compare_versions(scores: DataFrame, key: str, version: str, label: str, pred: str, when: str) -> DataFrame:
+    """Per pair of versions: rows scored by both, and which of the two were right.
+
+    A version's latest score of a row counts, unless its label is null.  Pairs are
+    formed among the few scores of one row, so the log is never joined to itself.
+    """
+    latest = scores.groupBy(key, version).agg(F.max_by(F.struct(label, pred), when).alias("s")).where(F.col(f"s.{label}").isNotNull())
+    per_row = latest.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(
+        F.col(version).alias("version"), (F.col(f"s.{label}") == F.col(f"s.{pred}")).alias("right")))).alias("scores"))
+    pairs = F.flatten(F.transform("scores", lambda a, i: F.transform(
+        F.slice("scores", i + 2, F.size("scores")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    a, b = F.col("p.a.right"), F.col("p.b.right")
+    count = lambda condition: F.count_if(condition).cast("bigint")
+    return per_row.select(F.explode(pairs).alias("p")).groupBy(
+        F.col("p.a.version").alias("version_a"), F.col("p.b.version").alias("version_b")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("cards"), count(a & b).alias("both_right"), count(a & ~b).alias("only_a_right"),
+        count(~a & b).alias("only_b_right"), count(~a & ~b).alias("both_wrong"),
+        F.avg(a.cast("int")).alias("accuracy_a"), F.avg(b.cast("int")).alias("accuracy_b"))
+
+
 def validation_report(df: DataFrame, required: str) -> DataFrame:
     """One row: rows, has_label, passed, message ('empty dataset' first)."""
     has = required in df.columns

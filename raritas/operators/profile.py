@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from raritas.operators.quantiles import exact_quantiles
+
 
 def _is_float(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))
@@ -78,25 +80,24 @@ def zero_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles, max per column.
 
-    Quartiles use linear interpolation at position (n - 1) p, as exact
-    ``percentile`` does.  Exact percentiles keep each task's distinct values;
-    use :func:`approx_quartiles` for very high-cardinality columns.
+    Quartiles use linear interpolation at position (n - 1) p and are exact for
+    columns of any size; they take a few passes, :func:`approx_quartiles` takes one.
     """
+    quartiles = exact_quantiles(df, cols)
     aggs = []
     for i, c in enumerate(cols):
         v = _present(df, c).cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
                  F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"),
-                 F.max(v).alias(f"max{i}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")]
+                 F.max(v).alias(f"max{i}")]
     wide = df.agg(*aggs)
     return _long(wide, [F.struct(
         F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("count"),
         F.col(f"mean{i}").alias("mean"),
         F.when(F.col(f"n{i}") >= 2, F.col(f"std{i}")).alias("std"),
         F.col(f"min{i}").alias("min"),
-        F.col(f"q{i}")[0].alias("q25"), F.col(f"q{i}")[1].alias("q50"),
-        F.col(f"q{i}")[2].alias("q75"), F.col(f"max{i}").alias("max"))
+        *[F.lit(q).cast("double").alias(name) for q, name in zip(quartiles[c], ("q25", "q50", "q75"))],
+        F.col(f"max{i}").alias("max"))
         for i, c in enumerate(cols)])
 
 
@@ -116,40 +117,27 @@ def approx_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10000)
 def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5) -> DataFrame:
     """Quartiles, fences, whiskers and outlier counts per column.
 
-    Two passes: one aggregate for the quartiles, then one for whiskers and
-    outliers with the (one-row) fences cross-referenced as a broadcast.
+    The quartiles are exact for columns of any size; one more pass finds
+    whiskers and outliers.
     """
-    q = df.agg(*[F.percentile(_present(df, c).cast("double"),
-                              F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")
-                 for i, c in enumerate(cols)])
-    fences = q.select(*[F.struct(
-        F.col(f"q{i}")[0].alias("q1"), F.col(f"q{i}")[1].alias("median"),
-        F.col(f"q{i}")[2].alias("q3"),
-        (F.col(f"q{i}")[0] - whis * (F.col(f"q{i}")[2] - F.col(f"q{i}")[0])).alias("lo"),
-        (F.col(f"q{i}")[2] + whis * (F.col(f"q{i}")[2] - F.col(f"q{i}")[0])).alias("hi"))
-        .alias(f"f{i}") for i, c in enumerate(cols)])
-    # ``fences`` is a single row by construction (a global aggregate).
-    joined = df.crossJoin(F.broadcast(fences))
-    aggs = []
-    for i, c in enumerate(cols):
+    number = lambda x: F.lit(x).cast("double")
+    fences, aggs = [], []
+    for i, (c, (q1, median, q3)) in enumerate(exact_quantiles(df, cols).items()):
+        reach = None if q1 is None else whis * (q3 - q1)
+        lo, hi = (None, None) if q1 is None else (q1 - reach, q3 + reach)
+        fences.append((c, q1, median, q3, lo, hi))
         v = _present(df, c).cast("double")
-        lo, hi = F.col(f"f{i}.lo"), F.col(f"f{i}.hi")
-        aggs += [F.min(F.when(v >= lo, v)).alias(f"wl{i}"),
-                 F.max(F.when(v <= hi, v)).alias(f"wh{i}"),
-                 F.count_if((v < lo) | (v > hi)).alias(f"o{i}"),
-                 F.first(F.col(f"f{i}")).alias(f"f{i}")]
-    wide = joined.agg(*aggs)
-    return _long(wide, [F.struct(
-        F.lit(c).alias("column_name"),
-        F.col(f"f{i}.q1").alias("q1"), F.col(f"f{i}.median").alias("median"),
-        F.col(f"f{i}.q3").alias("q3"), F.col(f"f{i}.lo").alias("lo_fence"),
-        F.col(f"f{i}.hi").alias("hi_fence"),
-        F.when(F.col(f"wl{i}").isNull() | (F.col(f"wl{i}") > F.col(f"f{i}.q1")),
-               F.col(f"f{i}.q1")).otherwise(F.col(f"wl{i}")).alias("whisker_lo"),
-        F.when(F.col(f"wh{i}").isNull() | (F.col(f"wh{i}") < F.col(f"f{i}.q3")),
-               F.col(f"f{i}.q3")).otherwise(F.col(f"wh{i}")).alias("whisker_hi"),
+        aggs += [F.min(F.when(v >= number(lo), v)).alias(f"wl{i}"),
+                 F.max(F.when(v <= number(hi), v)).alias(f"wh{i}"),
+                 F.count_if((v < number(lo)) | (v > number(hi))).alias(f"o{i}")]
+    # A whisker reaches at least to its quartile.
+    return _long(df.agg(*aggs), [F.struct(
+        F.lit(c).alias("column_name"), number(q1).alias("q1"), number(median).alias("median"),
+        number(q3).alias("q3"), number(lo).alias("lo_fence"), number(hi).alias("hi_fence"),
+        F.least(F.col(f"wl{i}"), number(q1)).alias("whisker_lo"),
+        F.greatest(F.col(f"wh{i}"), number(q3)).alias("whisker_hi"),
         F.col(f"o{i}").cast("bigint").alias("outliers"))
-        for i, c in enumerate(cols)])
+        for i, (c, q1, median, q3, lo, hi) in enumerate(fences)])
 
 
 def histogram(df: DataFrame, col: str, width: float = 1.0) -> DataFrame:

@@ -190,8 +190,20 @@ def fetch_card_images(spark: SparkSession, root: str, timeout: float = 10.0,
     return attempts
 
 
-def make_thumbnails(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """A thumbnail for each listed or fetched image of the manifest.
+def make_thumbnails(spark: SparkSession, root: str) -> DataFrame:
+    """A thumbnail for each image that waits in ``fetched_images``, written for the image store.
+
+    Normal and large images are resampled to 146 x 204; small ones keep their
+    pixels.  What is empty or no image keeps a row without data.
+    """
+    from raritas.operators.images import thumbnails_of_bytes
+    out = run_folder(spark, "make_thumbnails")
+    thumbnails_of_bytes(read_table(spark, root, "fetched_images")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def make_stored_thumbnails(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """A thumbnail for each listed or fetched image file of the manifest.
 
     Normal and large images are resampled to 146 x 204; small ones pass
     through.  ``store`` is the folder of the image files, by default the one
@@ -220,3 +232,8 @@ def sync_card_images(spark: SparkSession, root: str, timeout: float = 10.0,
     fetched = fetch_card_images(spark, root, timeout, tasks).where(F.col("outcome") == "fetched")
     resize(read_store_images(spark, f"{_image_store(spark, root)}/files", fetched)).write.parquet(f"{out}/thumbnails")
     return assets.fetch_summary(fetch_log(spark, root).unionByName(_own_attempts(spark, root)))
+
+
+def damaged_image_files(spark: SparkSession, root: str) -> DataFrame:
+    """Paths that count as stored although their file is empty or gone: path, fault, last_stored_at."""
+    return assets.damaged_files(image_files(spark, root), fetch_log(spark, root))

@@ -171,6 +171,28 @@ def rarity_by_release_year(spark: SparkSession, root: str) -> DataFrame:
     return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("year")))
 
 
+def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of cards that share every model feature but not their rarity.
+
+    Also writes the accuracy ceiling: the share of labelled cards that have the most
+    frequent rarity of their group, which no model on these features can exceed.
+    """
+    labelled, _ = labelled_rows(spark, root)
+    # Equal 0/1 token columns mean equal sets of tokens, so no vocabulary is needed.
+    tokens = [F.array_sort(F.array_distinct(F.transform(f"_list_{fam}", lambda t: F.lower(t)))).alias(f"tokens_{fam}") for fam, _ in TOKEN_FAMILIES]
+    counts = [F.count_if(F.col("rarity_numeric") == code).cast("bigint") for code in sorted(RARITY_CODES.values())]
+    groups = labelled.groupBy("cmc", "num_colors", "year", "num_types", "text_length", "num_supertypes", *tokens).agg(
+        F.min("meta_id").alias("first_meta_id"), F.count(F.lit(1)).cast("bigint").alias("rows"), F.array(*counts).alias("class_rows"))
+    out = run_folder(spark, "label_conflicts")
+    groups.select("first_meta_id", "rows", "class_rows", (F.array_position("class_rows", F.array_max("class_rows")) - 1).cast("int").alias("best_code")) \
+        .write.parquet(f"{out}/groups")
+    groups = spark.read.parquet(f"{out}/groups")
+    ceiling = groups.agg(F.sum("rows").alias("labelled_rows"), (F.sum(F.array_max("class_rows")) / F.sum("rows")).alias("accuracy_ceiling"))
+    ceiling.write.parquet(f"{out}/ceiling")
+    log.info("accuracy ceiling and labelled rows are in %s/ceiling", out)
+    return groups.where(F.array_max("class_rows") < F.col("rows"))
+
+
 def process_card_data(spark: SparkSession, root: str) -> DataFrame:
     """The whole data-processing job over the landed metadata.
 

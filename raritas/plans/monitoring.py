@@ -7,7 +7,7 @@ each time they were logged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from raritas.operators import metrics
@@ -47,3 +47,25 @@ def classification_report(spark: SparkSession, root: str) -> DataFrame:
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Alert verdict and reason for every monitoring run."""
     return metrics.quality_gate(read_table(spark, root, "monitor_runs"))
+
+
+def accuracy_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Every monitoring run with its change in accuracy, and the run where a version's gate first fired.
+
+    Runs of a version are ordered by time.  The change is taken against the nearest
+    earlier run of the version that has an accuracy.
+    """
+    runs = read_table(spark, root, "monitor_runs")
+    accuracy = F.when(~F.isnan("accuracy"), F.col("accuracy"))
+    order = Window.partitionBy("model_version").orderBy("run_at", "run_id")
+    before, so_far = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(Window.unboundedPreceding, 0)
+    judged = runs.select("run_id", "model_version", "run_at", accuracy.alias("accuracy"), metrics.gate_columns()["alert"])
+    return judged.select(
+        "run_id", "model_version", "run_at", F.row_number().over(order).cast("int").alias("run_number"), "accuracy",
+        (F.col("accuracy") - F.last("accuracy", ignorenulls=True).over(before)).alias("accuracy_change"), "alert",
+        (F.col("alert") & (F.count_if("alert").over(so_far) == 1)).alias("first_alert"))
+
+
+def compare_model_versions(spark: SparkSession, root: str) -> DataFrame:
+    """How often two model versions are right on the cards that both have scored."""
+    return metrics.compare_versions(read_table(spark, root, "scored_cards"), "meta_id", "model_version", "rarity_true", "rarity_pred", "scored_at")

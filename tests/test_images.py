@@ -9,7 +9,8 @@ import zlib
 import numpy as np
 
 from raritas.operators.images import (fetch_images, make_thumbnails, read_store_images,
-                                      resample)
+                                      resample, thumbnails_of_bytes)
+from raritas.operators.png import SIGNATURE, decode_png
 from raritas.plans import assets
 
 
@@ -76,5 +77,63 @@ def test_second_sync_fetches_nothing(spark, scratch, monkeypatch):
     assert (first.cards, first.stored, first.failed, first.fetched_normal) == (4, 3, 1, 3)
     again = assets.fetch_card_images(spark, scratch).collect()
     assert [(r.path, r.outcome) for r in again] == [("gone/s.png", "exception")]
-    made = {r.path: r.width for r in assets.make_thumbnails(spark, scratch).collect()}
+    made = {r.path: r.width for r in assets.make_stored_thumbnails(spark, scratch).collect()}
     assert made == {paths[0]: 146, paths[2]: 146, paths[3]: None}
+
+
+def filtered_png(pixels: np.ndarray, colour: int) -> bytes:
+    """A made-up PNG whose rows use all five predictions in turn."""
+    height, width, step = pixels.shape
+    flat = np.zeros((height + 1, (width + 1) * step), int)
+    flat[1:, step:] = pixels.reshape(height, -1)
+    rows = []
+    for y in range(1, height + 1):
+        own, left, up, corner = flat[y, step:], flat[y, :-step], flat[y - 1, step:], flat[y - 1, :-step]
+        near = left + up - corner
+        a, b, c = abs(near - left), abs(near - up), abs(near - corner)
+        guess = [0, left, up, (left + up) // 2, np.where((a <= b) & (a <= c), left, np.where(b <= c, up, corner))][y % 5]
+        rows.append(bytes([y % 5]) + ((own - guess) % 256).astype(np.uint8).tobytes())
+
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+    packed = zlib.compress(b"".join(rows))
+    return (SIGNATURE + chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0))
+            + chunk(b"IDAT", packed[:40]) + chunk(b"tEXt", b"made up") + chunk(b"IDAT", packed[40:]) + chunk(b"IEND", b""))
+
+
+def test_decodes_every_row_prediction():
+    draw = np.random.default_rng(3)
+    for colour, channels in ((0, 1), (2, 3), (4, 2), (6, 4)):
+        pixels = draw.integers(0, 256, (23, 17, channels), np.uint8)
+        assert (decode_png(filtered_png(pixels, colour)) == pixels).all()
+
+
+def test_thumbnails_of_bytes_in_a_table(spark):
+    """Made-up images, and content that a failed download leaves."""
+    draw = np.random.default_rng(4)
+    small, large = (draw.integers(0, 256, (h, w, 3), np.uint8) for h, w in ((204, 146), (300, 200)))
+    good = filtered_png(large, 2)
+    rows = [(1, "a.png", "small", filtered_png(small, 2)), (2, "a.png", "normal", good), (3, "b.png", "large", good),
+            (4, "c.png", "normal", b""), (5, "c.png", "normal", None), (6, "c.png", "large", b"<html>busy</html>"),
+            (7, "c.png", "small", good[:len(good) // 2]), (8, None, None, good),
+            (9, "d.png", "normal", good.replace(struct.pack(">II", 200, 300), struct.pack(">II", 2**31, 2**31)))]
+    images = spark.createDataFrame(rows, "image_id long, path string, image_size string, content binary")
+    made = {r.image_id: r for r in thumbnails_of_bytes(images).collect()}
+    assert len(made) == len(rows)
+    assert (made[1].width, made[1].height, bytes(made[1].data)) == (146, 204, small[:, :, ::-1].tobytes())
+    for i in (2, 3):
+        assert (made[i].width, made[i].height, made[i].n_channels) == (146, 204, 3)
+        assert bytes(made[i].data) == resample(large, 146, 204)[:, :, ::-1].tobytes()
+    assert (made[8].width, made[8].height) == (200, 300)
+    assert all(made[i].data is None and made[i].width is None for i in (4, 5, 6, 7, 9))
+    assert thumbnails_of_bytes(images.where("false")).isEmpty()
+
+
+def test_images_waiting_in_the_table(spark, sf001):
+    made = assets.make_thumbnails(spark, sf001).collect()
+    waiting = {r.image_id: r for r in spark.read.parquet(f"{sf001}/fetched_images.parquet").collect()}
+    assert {r.image_id for r in made} == set(waiting)
+    for r in made:
+        image = bytes(waiting[r.image_id].content).startswith(SIGNATURE)
+        assert (r.data is not None) == image
+        assert not image or r.image_size == "small" or (r.width, r.height) == (146, 204)
