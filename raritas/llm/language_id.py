@@ -9,7 +9,6 @@ every text has one exact code length per language, and the shortest wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,13 +21,10 @@ from raritas.llm.tables import store
 
 #: Longest context, in bytes.
 ORDER = 3
-#: A node of a tree is kept if it holds this share of its language's bytes, so a
-#: tree has at most ``1 / SHARE`` nodes of each depth, whatever the corpus.
-SHARE = 2.0**-19
+#: Times a language must show a run of bytes for its tree to keep it; fewer are mostly misprints.
+LEAST = 3
 BLOCK = 2 << 20
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def runs_of(raw: np.ndarray, ends: np.ndarray | None = None) -> np.ndarray:
     """Each byte with the three before it, as a 32-bit number; text starts are padded with line ends."""
@@ -38,16 +34,23 @@ def runs_of(raw: np.ndarray, ends: np.ndarray | None = None) -> np.ndarray:
 
 
 def _prepared(text: str | None) -> bytes:
+    """A text after the three bytes that are context for its first ones, and count for nothing themselves."""
     return b"\n\n\n" + (text or "").lower().encode("utf-8", "replace")
 
 
+def _lead(texts: list[bytes]) -> np.ndarray:
+    """Places of those three bytes in the joined texts."""
+    first = np.cumsum([0] + [len(raw) for raw in texts[:-1]])
+    return (first[:, None] + np.arange(ORDER)).ravel()
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held: dict[str, list[bytes]] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             held.setdefault(lang, []).append(_prepared(text))
         for lang, texts in held.items():
-            runs, counts = np.unique(runs_of(np.frombuffer(b"".join(texts), np.uint8)), return_counts=True)
+            runs, counts = np.unique(np.delete(runs_of(np.frombuffer(b"".join(texts), np.uint8)), _lead(texts)), return_counts=True)
             yield pa.record_batch([pa.array([lang] * len(runs), pa.string()), pa.array(runs.astype(np.int64)), pa.array(counts)],
                                   ["lang", "run", "n"])
 
@@ -94,8 +97,7 @@ def learn_languages(labelled: DataFrame, lang_column: str = "lang", text_column:
     whole = counted.groupBy("lang", "run").agg(F.sum("n").alias("n"))
     depths = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), F.col("run").bitwiseAND((1 << 8 * (d + 1)) - 1).alias("run")) for d in range(ORDER + 1)]))
     nodes = store(whole.select("lang", "n", depths.alias("node")).groupBy("lang", "node.depth", "node.run").agg(F.sum("n").alias("n")), "contexts")
-    totals = nodes.where("depth = 0").groupBy("lang").agg(F.sum("n").alias("total"))
-    return Trees(nodes.join(F.broadcast(totals), "lang").where(F.col("n") >= F.col("total") * SHARE).select("lang", "depth", "run", "n").toPandas())
+    return Trees(nodes.where((F.col("n") >= LEAST) | (F.col("depth") == 0)).toPandas())
 
 
 def predict_language(docs: DataFrame, trees: Trees, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -114,28 +116,29 @@ def predict_language(docs: DataFrame, trees: Trees, id_column: str = "doc_id", t
         for batch in batches:
             texts = batch.column(1).to_pylist()
             lengths = np.zeros((len(texts), max(1, len(trees.langs))))
-            sizes = np.ones(len(texts))
+            sizes = np.zeros(len(texts))
             held: list[tuple[int, bytes]] = []
 
             def weigh() -> None:
                 runs = runs_of(np.frombuffer(b"".join(raw for _, raw in held), np.uint8))
                 kinds = np.unique(runs)
                 costs = trees.bits(kinds)
-                at = np.searchsorted(kinds, runs)
-                first = np.cumsum([0] + [len(raw) for _, raw in held[:-1]])
+                at, lead = np.searchsorted(kinds, runs), _lead([raw for _, raw in held])
                 owners = [i for i, _ in held]
                 for column in range(costs.shape[1]):
-                    np.add.at(lengths[:, column], owners, np.add.reduceat(costs[:, column][at].astype(np.float64), first))
+                    own = costs[:, column][at].astype(np.float64)
+                    own[lead] = 0
+                    np.add.at(lengths[:, column], owners, np.add.reduceat(own, lead[::ORDER]))
 
             size = 0
             for i, text in enumerate(texts):
-                if not text or not trees.langs or not _LETTER.search(text):
+                if not text or not trees.langs or not any(map(str.isalpha, text)):
                     continue
                 raw = _prepared(text)
-                sizes[i] = len(raw)
-                # A very long text is weighed in blocks; the first three bytes of a block may lack their context.
-                for begin in range(0, len(raw), BLOCK):
-                    held.append((i, raw[begin:begin + BLOCK]))
+                sizes[i] = len(raw) - ORDER
+                # A very long text is weighed in blocks, each after the last three bytes of the one before.
+                for begin in range(0, len(raw) - ORDER, BLOCK):
+                    held.append((i, raw[begin:begin + BLOCK + ORDER]))
                     size += len(held[-1][1])
                     if size >= BLOCK:
                         weigh()
@@ -143,8 +146,8 @@ def predict_language(docs: DataFrame, trees: Trees, id_column: str = "doc_id", t
             if held:
                 weigh()
             best = lengths.argmin(axis=1)
-            share = 1 / np.exp2((lengths.min(axis=1)[:, None] - lengths) * (20 / sizes[:, None])).sum(axis=1)
-            known = sizes > 1
+            share = 1 / np.exp2((lengths.min(axis=1)[:, None] - lengths) * (20 / np.maximum(sizes, 1)[:, None])).sum(axis=1)
+            known = sizes > 0
             yield pa.record_batch([batch.column(0), pa.array([trees.langs[b] if k else "und" for b, k in zip(best, known)], pa.string()),
                                    pa.array(np.where(known, share, 0.0))], ["id", "lang_pred", "score"])
 

@@ -48,11 +48,15 @@ def matches_needed(similarity: float) -> int:
 
 def signature(found: np.ndarray) -> np.ndarray:
     """The smallest hash of a shingle set under each coordinate's own order."""
-    lowest = np.full(COORDINATES, 2**32 - 1, np.uint32)
+    lowest = np.full(COORDINATES, 2**64 - 1, np.uint64)
     for begin in range(0, len(found), 8192):
-        hashes = (found[begin:begin + 8192, None] * _SEEDS) >> np.uint64(32)
-        lowest = np.minimum(lowest, hashes.min(axis=0).astype(np.uint32))
-    return lowest
+        lowest = np.minimum(lowest, (found[begin:begin + 8192, None] * _SEEDS).min(axis=0))
+    # Whole 64-bit values: shorter ones agree by chance once there are billions of texts.
+    return lowest.view(np.int64)
+
+
+def digest(found: np.ndarray) -> bytes:
+    return hashlib.blake2b(found.tobytes(), digest_size=16).digest()
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +65,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column(1).to_pylist():
             found = shingles(text_of(text))
             sizes.append(len(found))
-            digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
+            digests.append(digest(found) if len(found) else None)
             signatures.append(signature(found).tolist() if len(found) else None)
         yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                                pa.array(signatures, pa.list_(pa.int64()))], ["doc", "n_shingles", "digest", "signature"])
@@ -131,47 +135,53 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
     described = store(docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).mapInArrow(
         _describe, f"doc {kind}, n_shingles long, digest binary, signature array<long>"), "signatures")
     known = described.where("digest is not null and doc is not null")
-    sets = store(known.groupBy("digest").agg(F.min("doc").alias("node"), F.first("signature").alias("signature")), "shingle_sets")
+    # Everything up to the last step works on distinct shingle sets, so copies of a text cost nothing more.
+    sets = store(known.groupBy("digest").agg(
+        F.min("doc").alias("least"), F.count("*").alias("copies"), F.first("signature").alias("signature")), "shingle_sets")
 
-    pairs = sets.select("node", F.posexplode("signature").alias("at", "value")).select(
-        "node", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("value")).alias("pair"))
+    pairs = sets.select("digest", F.posexplode("signature").alias("at", "value")).select("digest", F.xxhash64("at", "value").alias("pair"))
     shared = pairs.groupBy("pair").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = pairs.join(shared, "pair").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "pair"))).alias("pairs"))
+    ranked = pairs.join(shared, "pair").groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("n", "pair"))).alias("pairs"))
     posts = store(ranked.where(F.size("pairs") >= matches).select(
-        "node", F.explode(F.slice("pairs", F.lit(1), F.size("pairs") - (matches - 1))).alias("p")).select("node", "p.pair"), "posts")
-
-    # Sets that meet under a pair form families; chains through the smallest node of a pair keep this linear.
-    hubs = posts.groupBy("pair").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    families = components(posts.join(hubs, "pair").select(F.col("node").alias("a"), "b"))
-    texts = docs.select(F.col(id_column).alias("node"), F.col(text_column).alias("text"))
-    members = families.join(sets.select("node", "signature"), "node").join(texts, "node").select("node", "component", "signature", "text")
-    members = store(members.dropDuplicates(["node"]), "families")
+        "digest", F.explode(F.slice("pairs", F.lit(1), F.size("pairs") - (matches - 1))).alias("p")).select("digest", "p.pair"), "posts")
+
+    # Sets that meet under a pair form families; chains through the smallest set of a pair keep this linear.
+    hubs = posts.groupBy("pair").agg(F.min("digest").alias("b"), F.count("*").alias("n")).where("n > 1").select("pair", "b")
+    families = components(posts.join(hubs, "pair").select(F.col("digest").alias("a"), "b")).withColumnRenamed("node", "digest")
+    texts = docs.select(F.col(id_column).alias("least"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("code"))
+    members = store(families.join(sets, "digest").join(texts, "least").dropDuplicates(["least", "digest", "code"]).select(
+        "digest", "component", "signature", "text"), "families")
     totals = members.groupBy("component").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("size"))
     blocks = totals.select("component", F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("size") / BLOCK_BYTES)).cast("int").alias("blocks"))
-    placed = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    placed = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int"))
     # Each two blocks of a family meet in one group, so no task holds a family whole.
     meeting = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "signature", "text")
+        "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "digest", "signature", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def work(group: pa.Table) -> Iterator[pa.RecordBatch]:
-            nodes = group["node"].to_pylist()
-            if len(nodes) > 1:
-                found = link_sets([shingles(text_of(t)) for t in group["text"].to_pylist()],
-                                  np.array(group["signature"].to_pylist()), percent, matches)
-                if found:
-                    yield pa.record_batch([pa.array([nodes[a] for a, _ in found], group.schema.field("node").type),
-                                           pa.array([nodes[b] for _, b in found], group.schema.field("node").type)], ["a", "b"])
+            if group.num_rows < 2:
+                return
+            rows = [(d, s, shingles(text_of(t))) for d, s, t in zip(*(group[c].to_pylist() for c in ("digest", "signature", "text")))]
+            # Rows that share an id can have other texts, which are not those of the set.
+            rows = [row for row in rows if digest(row[2]) == row[0]]
+            found = link_sets([s for _, _, s in rows], np.array([s for _, s, _ in rows]), percent, matches) if len(rows) > 1 else []
+            if found:
+                yield pa.record_batch([pa.array([rows[i][0] for i in side], pa.binary()) for side in zip(*found)], ["a", "b"])
         yield from sorted_groups(batches, ["component", "i", "j"], work)
 
-    links = meeting.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(
-        compare, f"a {kind}, b {kind}")
+    links = meeting.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(compare, "a binary, b binary")
     # Rows that share an id are one document, whatever their texts.
-    same_id = known.join(sets.select("digest", "node"), "digest").where("doc != node").select(F.col("doc").alias("a"), F.col("node").alias("b"))
-    named = store(components(links.union(same_id)), "groups")
-    return described.join(named.select(F.col("node").alias("doc"), "component"), "doc", "left").select(
-        F.col("doc").alias(id_column), "n_shingles", F.coalesce("component", "doc").alias("component_id"),
-        F.coalesce(F.coalesce("component", "doc") == F.col("doc"), F.lit(True)).alias("kept"))
+    same_id = known.groupBy("doc").agg(F.min("digest").alias("a"), F.max("digest").alias("z")).where("a != z").select("doc", "a")
+    same_id = known.join(same_id, "doc").select("a", F.col("digest").alias("b"))
+    named = components(links.union(same_id)).withColumnRenamed("node", "digest")
+    groups = sets.drop("signature").join(named, "digest", "left").select("digest", "copies", "least", F.coalesce("component", "digest").alias("component"))
+    least = groups.groupBy("component").agg(F.min("least").alias("component_id"), F.sum("copies").alias("n")).where("n > 1")
+    members = store(groups.join(least, "component").select("digest", "component_id"), "groups")
+    component = F.coalesce("component_id", "doc")
+    return described.join(small(members), "digest", "left").select(
+        F.col("doc").alias(id_column), "n_shingles", F.when(F.col("doc").isNotNull(), component).alias("component_id"),
+        F.coalesce(component == F.col("doc"), F.lit(True)).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

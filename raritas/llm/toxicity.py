@@ -89,22 +89,36 @@ class Lexicon:
             start = end + 1 - len(entry)
             if not _UNSPACED.match(entry) and (start and folded[start - 1].isalpha() or len(entry) < SHORTEST and folded[end + 1:end + 2].isalpha()):
                 continue
-            before = _WORD.findall(folded[max(0, start - 40):start])
             after = _WORD.match(folded, start)
-            follow = _WORD.search(folded, after.end(), after.end() + 40) if after else None
-            yield entry, f"{before[-1] if before else ''} {entry}", f"{entry} {follow[0] if follow else ''}"
+            follow = _WORD.search(folded, after.end()) if after else None
+            yield entry, f"{_word_before(folded, start)} {entry}", f"{entry} {follow[0] if follow else ''}"
 
     def density(self, text: str | None) -> float:
         """Weight found in a text for each of its words."""
         folded = fold(text or "")
         weight = sum(self.weights[e] for e, a, b in self.hits(folded) if a not in self.exceptions and b not in self.exceptions)
-        return weight / (folded.count(" ") + 1) if weight else 0.0
+        return weight / _length(folded) if weight else 0.0
 
     def score(self, density: float) -> float:
         """0 to 1; 0.5 at the separating density."""
         return density / (density + self.even)
 
 
+def _word_before(text: str, at: int) -> str:
+    """The last whole word that ends before ``at``."""
+    while at and not text[at - 1].isalpha():
+        at -= 1
+    end = at
+    while at and text[at - 1].isalpha():
+        at -= 1
+    return text[at:end]
+
+
+def _length(folded: str) -> int:
+    """Words of a text, whatever separates them; in scripts without spaces two letters count as one."""
+    return len(folded.split()) + sum(len(run) // 2 for run in _UNSPACED.findall(folded))
+
+
 def _beginnings(text: str | None) -> set[str]:
     folded = fold(text or "")
     words = {w[:LONGEST] for w in _WORD.findall(folded) if not _UNSPACED.match(w)}

@@ -22,7 +22,7 @@ from raritas.llm.containment import find_leaks
 from raritas.llm.language_id import learn_languages, predict_language
 from raritas.llm.language_model import WIDTH, Model, choose_words, score_texts
 from raritas.llm.mixing import fit_budget, mix_sources
-from raritas.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from raritas.llm.near_duplicates import COORDINATES, drop_near_duplicates, near_duplicates, signature
 from raritas.llm.neighbours import nearest_neighbours
 from raritas.llm.pieces import Encoder
 from raritas.llm.queries import tokenizer_spec
@@ -99,6 +99,19 @@ def test_groups_against_all_pairs(docs, texts):
     assert sorted(i for i in ids if i is not None) == sorted(set(group.values())) and ids.count(None) == 1
 
 
+def test_unrelated_sets_share_no_signature_value():
+    draw = np.random.default_rng(5)
+    found = np.stack([signature(draw.integers(0, 2**63, 5000).astype(np.uint64)) for _ in range(1500)])
+    assert all(len(np.unique(found[:, i])) == len(found) for i in range(COORDINATES))
+
+
+def test_texts_that_share_an_id_link_both_groups(spark):
+    line = lambda a, b: " ".join(f"w{i}" for i in range(a, b))
+    rows = [(5, line(0, 60)), (5, line(100, 160)), (7, line(0, 59)), (2, line(100, 159)), (9, line(200, 260)), (8, line(200, 260)), (8, line(200, 260)), (1, "")]
+    found = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(5, 2, False), (7, 2, False), (2, 2, True), (9, 8, False), (8, 8, True), (1, 1, True)}
+
+
 def test_counts_and_files_equal_the_tokenizer(docs, texts):
     tokenizer = Tokenizer.from_str(tokenizer_spec())
     ids = [(i, tokenizer.encode(t or "", add_special_tokens=False).ids) for i, t in texts]
@@ -243,6 +256,46 @@ def test_languages_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_code_lengths_by_hand(spark):
+    """Shares of a frozen context tree, worked out byte by byte."""
+    texts = {"aa": ["abab cab", "abba"], "bb": ["xyz xyz yx"]}
+    table = spark.createDataFrame([(lang, t) for lang, own in texts.items() for t in own * 3], "lang string, text string")
+    trees = learn_languages(table)
+
+    def bits(lang, text):
+        seen = Counter()
+        for own in texts[lang] * 3:
+            raw = b"\n\n\n" + own.encode()
+            seen.update((raw[i - n:i], raw[i]) for i in range(3, len(raw)) for n in range(4))
+        raw, total = b"\n\n\n" + text.encode(), 0.0
+        for i in range(3, len(raw)):
+            for n in (3, 2, 1, 0):
+                follow = {b: c for (context, b), c in seen.items() if context == raw[i - n:i]}
+                if raw[i] in follow:
+                    total -= np.log2(follow[raw[i]] / (sum(follow.values()) + len(follow)))
+                    break
+                if follow:
+                    total -= np.log2(len(follow) / (sum(follow.values()) + len(follow)))
+            else:
+                total += 8
+        return total
+
+    tried = ["abab", "xyzab", "q", "cabba xyx", "bab" * 1_000_000]
+    rows = spark.createDataFrame(list(enumerate(tried)), "doc_id long, text string").coalesce(1)
+    for row in predict_language(rows, trees).where("doc_id < 4").collect():
+        text = tried[row.doc_id]
+        a, b = bits("aa", text), bits("bb", text)
+        assert row.lang_pred == ("aa" if a <= b else "bb")
+        assert row.score == pytest.approx(1 / (1 + 2 ** (-abs(a - b) * 20 / len(text))), rel=1e-4)
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    trees = learn_languages(spark.createDataFrame([("en", "one half of it")] * 3, "lang string, text string"))
+    rows = [(1, "½ 12²"), (2, "①"), (3, "² a"), (4, "\u0301 _ 7")]
+    found = predict_language(spark.createDataFrame(rows, "doc_id long, text string"), trees).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "und", 3: "en", 4: "und"}
+
+
 def test_toxicity_on_held_out_texts_and_disguises(spark):
     draw = random.Random(6)
     plain = [f"word{c}{d}".replace("word", draw.choice(["lum", "ner", "tas"])) for c in "abcdefgh" for d in "klmnop"]
@@ -260,6 +313,10 @@ def test_toxicity_on_held_out_texts_and_disguises(spark):
     assert lexicon.density(None) == lexicon.density("") == 0 and fold("Іdі0t") == "idiot"
     harmless = Lexicon({"snurk": 5.0}, frozenset({"little snurk"}))
     assert harmless.density("a little snurk") == 0 < harmless.density("a big snurk")
+    assert harmless.density("a little" + " -" * 50 + " snurk") == 0
+    long = " ".join(["some"] * 999 + ["snurk"])
+    assert harmless.density(long) == harmless.density(long.replace(" ", "\n")) == harmless.density(long.replace(" ", "  ")) == 5 / 1000
+    assert Lexicon({"坏蛋": 5.0}).density("天" * 1998 + "坏蛋") < 0.01
     kept = drop_toxic(table.withColumn("score", F.lit("x")), lexicon)
     assert kept.columns == ["doc_id", "toxic", "text", "score"] and kept.where("toxic = 1").count() == 0 and kept.count() == 1050
 
