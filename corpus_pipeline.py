@@ -44,10 +44,11 @@ def reject_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as a 5:2:1 mix of the sources takes them; those without an id once."""
-    copies = mix_sources(docs).where("doc_id is not null").groupBy("doc_id").agg(F.max("copies").alias("copies_taken"))
-    taken = docs.join(copies, "doc_id", "left")
-    times = F.coalesce("copies_taken", F.lit(1))
-    return taken.where(times > 0).select(*docs.columns, F.explode(F.sequence(F.lit(1), times)).alias("copy_taken")).drop("copy_taken")
+    copies = mix_sources(docs).where("doc_id is not null").groupBy("doc_id").agg(F.max("copies").alias("n"))
+    # The documents travel as one column, so none of theirs can clash.
+    taken = docs.select("doc_id", F.struct(*docs.columns).alias("doc")).join(copies, "doc_id", "left")
+    times = F.coalesce("n", F.lit(1))
+    return taken.where(times > 0).select("doc", F.explode(F.sequence(F.lit(1), times))).select("doc.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
