@@ -13,9 +13,10 @@ so a choice stays cheap.  Class vectors belong to the model that every task gets
 Word vectors can outgrow it: all places of a class's words go to one task, which
 learns their vectors and sends back how likely each text's words are.
 
-Counts and training cover all training texts.  Each task trains on its own chunks
-from a common start, and the tasks' models are averaged by their numbers of
-tokens.
+Counts and training cover all training texts.  Texts are dealt to groups of a fixed
+size by a hash, so a group is the same however the table was split.  A model is
+trained on each group from a common start, and the models are averaged by their
+numbers of tokens.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ RATE = 0.15
 #: Times a word must occur in training to get a vector; rarer words of a class share one.
 LEAST = 3
 CHOICE_RATE = 0.2
+#: Text of one group to train on, about.
+GROUP_BYTES = 24 << 20
 
 _GROUP = np.uint64(GROUPS - 1)
 END = np.uint64(0xE2D << 40)  # its group is 0
@@ -113,21 +116,27 @@ class Choice:
         return cls(np.zeros((len(weights), WIDTH), np.float32), np.log(weights / weights.sum()).astype(np.float32),
                    np.ones((len(weights), WIDTH), np.float32))
 
-    def _logs(self, hidden: np.ndarray) -> np.ndarray:
-        scores = hidden @ self.output.T + self.bias
+    def _scores(self, hidden: np.ndarray) -> np.ndarray:
+        """Logarithms of the shares but for a sum; the greatest is 0."""
+        scores = hidden @ self.output.T
+        scores += self.bias
         scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        return scores
 
     def learn(self, hidden: np.ndarray, items: np.ndarray) -> None:
         """One step; steps shorten as a vector has moved more."""
-        error = -np.exp(self._logs(hidden))
+        error = self._scores(hidden)
+        np.exp(error, out=error)
+        error /= -error.sum(axis=1, keepdims=True)
         error[np.arange(len(items)), items] += 1
         slope = error.T @ hidden
         self.squares += slope**2
         self.output += CHOICE_RATE * slope / np.sqrt(self.squares)
 
     def log_shares(self, hidden: np.ndarray, items: np.ndarray) -> np.ndarray:
-        return self._logs(hidden)[np.arange(len(items)), items]
+        scores = self._scores(hidden)
+        own = scores[np.arange(len(items)), items]
+        return own - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 @dataclass
@@ -302,7 +311,10 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     words keeps room for one unseen word.  Without training texts both treat
     every word as unseen.
     """
-    chunks = pack(docs, F.coalesce(training, F.lit(False)).cast("int"), id_column, text_column)
+    groups = 1 + (docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0) // GROUP_BYTES
+    dealt = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(training, F.lit(False)).cast("int").alias("mark"),
+                        F.xxhash64(id_column, text_column).alias("deal"))
+    chunks = pack(dealt.repartition(groups, "deal").sortWithinPartitions("deal"), F.col("mark"), "id", "text")
     kind = docs.schema[id_column].dataType.simpleString()
     size = chunks.agg(F.sum("n_bytes")).first()[0] or 0
 
@@ -322,24 +334,29 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, model, seen = shared.value, Model.start(shared.value), 0
-        shares, draw = vocabulary.shares, np.random.default_rng(9)
-        choices, frequent = model.choices(vocabulary), len(vocabulary.keys)
+        vocabulary, place, seen, total = shared.value, None, 0, 0
+        shares, frequent = vocabulary.shares, len(vocabulary.keys)
         for batch in batches:
-            for _, chunk in opened(batch):
+            for i, chunk in opened(batch):
+                # The chunks of a group lie in one file, one after the other.
+                if place != (place := batch["chunk"][i].as_py() >> 32):
+                    model, draw = Model.start(vocabulary), np.random.default_rng(9)
+                    choices, before_group = model.choices(vocabulary), total
+                    own_seen = 0
                 keys, text = tokens_of(chunk)
                 items = vocabulary.items(keys)
                 before, own = contexts(items, text, end), np.flatnonzero(chunk.marks[text] == 1)
                 own = draw.permutation(own)
                 model.train(before[own], items[own], shares, draw, RATE)
-                seen += len(own)
+                seen, own_seen = seen + len(own), own_seen + len(own)
                 if vocabulary.class_bits:
                     own = own[items[own] >= frequent]
                     inside = classes_of(vocabulary, keys[own])
                     for group, now in _by_choice(items[own] - frequent):
                         choices[group].learn(model.hidden(before[own[now]]), inside[now])
+                total = before_group + model.pack() * own_seen
         if seen:
-            yield pa.record_batch([pa.array([seen]), pa.array([(model.pack() * seen).tobytes()])], ["n", "model"])
+            yield pa.record_batch([pa.array([seen]), pa.array([total.tobytes()])], ["n", "model"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, total = 0, None
@@ -350,14 +367,16 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
             yield pa.record_batch([pa.array([seen]), pa.array([total.tobytes()])], ["n", "model"])
 
     # Models have a fixed size; they are added up in two steps, so no task reads all of a large cluster's.
-    parts = store(chunks.select("n_bytes", "doc_ids", "marks", "ends", "body").mapInArrow(train, "n long, model binary"), "models")
+    parts = store(chunks.mapInArrow(train, "n long, model binary"), "models")
     some = max(1, int(parts.count() ** 0.5))
     merged = parts.repartition(some).mapInArrow(add, "n long, model binary").coalesce(1).mapInArrow(add, "n long, model binary").first()
     model = docs.sparkSession.sparkContext.broadcast(
         Model.unpack(np.frombuffer(merged.model) / merged.n, len(vocabulary.shares)) if merged else Model.start(vocabulary))
 
-    # A part holds whole classes.
-    part_bits = min(range_bits, 7 + vocabulary.class_bits)
+    # A part holds whole classes, and about as many tokens as any other part.
+    weights = np.cumsum(vocabulary.class_weights)
+    first = np.unique(np.searchsorted(weights, np.arange(1 << range_bits) * (weights[-1] / (1 << range_bits)), "right"))
+    starts = first.astype(np.uint64) << np.uint64(57 - vocabulary.class_bits)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
@@ -372,7 +391,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                 words, rare = words[order], rare[order]
                 before = contexts(items, text, end)[rare]
                 pairs, texts = before[:, 0] * n_items + before[:, 1], text[rare] * 2 + (chunk.marks[text[rare]] == 1)
-                cuts = np.searchsorted(words, np.arange(1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits)) if part_bits else np.array([0])
+                cuts = np.searchsorted(words, starts)
                 rows = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(words)])) if b > a]
                 if rows:
                     yield pa.record_batch(

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from raritas.llm import neighbours
+from raritas.llm import language_model, neighbours
 from raritas.llm.containment import find_leaks
 from raritas.llm.language_id import learn_languages, predict_language
-from raritas.llm.language_model import WIDTH, Model, choose_words, score_texts
+from raritas.llm.language_model import WIDTH, Choice, Model, choose_words, score_texts
 from raritas.llm.mixing import fit_budget, mix_sources
 from raritas.llm.near_duplicates import COORDINATES, drop_near_duplicates, near_duplicates, signature
 from raritas.llm.neighbours import nearest_neighbours
@@ -234,6 +234,31 @@ def test_base_scores_by_hand_and_model_beats_them(spark, docs, texts):
     assert held[0] > 0.9 * held[1]
 
 
+def test_probabilities_add_up_to_one():
+    draw = np.random.default_rng(3)
+    model = Model(*(draw.normal(size=size).astype(np.float32) for size in ((2, 50, WIDTH), (50, WIDTH), 50, (1, WIDTH))))
+    before = np.repeat(draw.integers(0, 50, (6, 2)), 50, axis=0)
+    items = np.tile(np.arange(50), 6)
+    assert np.exp(model.log_shares(before, items)).reshape(6, 50).sum(axis=1) == pytest.approx(np.ones(6), rel=1e-5)
+    choice = Choice.start(draw.integers(1, 9, 50))
+    for _ in range(20):
+        choice.learn(model.hidden(before), items)
+    assert np.exp(choice.log_shares(model.hidden(before), items)).reshape(6, 50).sum(axis=1) == pytest.approx(np.ones(6), rel=1e-5)
+    # A class keeps room for one unseen word beside those it has.
+    words = np.array([1, 1, 1, 2, 2, 2, 2, 3], np.uint64)
+    logs = choose_words(model, words, before[:8], np.ones(8, bool), 0)
+    assert 0.5 < np.exp(logs[[0, 3, 7]]).sum() < 1
+
+
+def test_scores_do_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "GROUP_BYTES", 20_000)
+    draw = random.Random(7)
+    rows = [(i, " ".join(draw.choices([f"{a}{b}" for a in "abcdefgh" for b in "klmnop"], k=60))) for i in range(500)] + [(900, None), (901, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = ({r.doc_id: r.score for r in score_texts(table.repartition(n), F.col("doc_id") % 7 != 2).collect()} for n in (1, 12))
+    assert one == pytest.approx(many, rel=1e-5)
+
+
 def test_rare_words_follow_their_contexts():
     # Each of 400 words of a class comes after only one of eight items.
     draw = np.random.default_rng(1)
