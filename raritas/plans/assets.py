@@ -136,12 +136,11 @@ def _joined(c: str):
     return F.when(F.size(c) > 0, F.array_join(c, ",")).alias(c)
 
 
-def build_card_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """The 13-column card metadata (keyed by print_id), plus a written quarantine."""
+def write_card_metadata(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the card metadata (keyed by print_id) and the quarantine below ``out``; returns the metadata."""
     raw = read_table(spark, root, "card_printings")
     # Of each face only its name and URIs are used; the rest is not scanned.
     raw = raw.select(*[c for c in raw.columns if c != "card_faces"], manifest_columns()[-1])
-    out = run_folder(spark, "build_card_metadata")
     meta, quarantine = card_metadata_from(
         raw, read_table(spark, root, "type_catalogs"), image_files(spark, root),
         term_sets(spark, root), work=out)
@@ -149,6 +148,11 @@ def build_card_metadata(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["metadata"])
 
 
+def build_card_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """The 13-column card metadata (keyed by print_id), plus a written quarantine."""
+    return write_card_metadata(spark, root, run_folder(spark, "build_card_metadata"))
+
+
 def _image_store(spark: SparkSession, root: str) -> str:
     """The lasting folder of fetched images (``files``) and of the attempts to fetch them."""
     folder = job_folder(spark, "card_images", root)

@@ -74,9 +74,13 @@ def clean_and_scale_published(spark: SparkSession, root: str) -> DataFrame:
 def plain_decimal(number):
     """Shortest decimal text of a finite double, never with an exponent."""
     text = number.cast("string")
-    whole = F.concat(number.try_cast("decimal(38,0)").cast("string"), F.lit(".0"))
-    fraction = F.regexp_replace(number.try_cast("decimal(38,30)").cast("string"), "0+$", "")
-    return F.when(~text.contains("E"), text).otherwise(F.coalesce(F.when(number % 1 == 0, whole), fraction, text))
+    part = lambda group: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", group)
+    digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
+    places = part(4).try_cast("int")  # to move the point, to the right if positive
+    whole = F.rpad(digits, F.greatest(places + 1, F.length(digits)), "0")
+    large = F.concat(F.left(whole, places + 1), F.lit("."), F.rpad(F.substr(whole, places + 2), F.greatest(F.length(whole) - places - 1, F.lit(1)), "0"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -places - 1), digits)
+    return F.when(~text.contains("E"), text).otherwise(F.concat(part(1), F.when(places < 0, small).otherwise(large)))
 
 
 def export_columns() -> list:

@@ -17,9 +17,11 @@ from raritas.streaming.upsert import file_stream
 
 
 def test_number_texts(spark):
-    values = [10000000.0, 3.0, 0.5, 0.0001, 1e300, -2.5]
-    rows = spark.createDataFrame([(v,) for v in values], "v double").select(sheets.plain_decimal(F.col("v"))).collect()
-    assert [r[0] for r in rows[:4]] + [rows[5][0]] == ["10000000.0", "3.0", "0.5", "0.0001", "-2.5"]
+    texts = {10000000.0: "10000000.0", 3.0: "3.0", 0.5: "0.5", 0.0001: "0.0001", -2.5: "-2.5", 0.0: "0.0", 123456789.5: "123456789.5",
+             -12345678.25: "-12345678.25", 1e-31: "0." + "0" * 30 + "1", -1.25e-7: "-0.000000125", 1e300: "1" + "0" * 300 + ".0",
+             1.5e16: "15000000000000000.0", 1000000.0: "1000000.0"}
+    rows = spark.createDataFrame([(v,) for v in texts], "v double").select(sheets.plain_decimal(F.col("v"))).collect()
+    assert [r[0] for r in rows] == list(texts.values())
 
 
 def test_numeric_profile_rejects_line_ends_and_knows_large_whole_numbers(spark):
