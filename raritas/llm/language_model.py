@@ -57,13 +57,13 @@ def tokens_of(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """
     raw = lower_ascii(chunk.raw)
     starts, ends = word_bounds(raw)
-    text = np.searchsorted(chunk.ends, starts)
+    counts = np.diff(np.searchsorted(starts, chunk.ends), prepend=0)  # words of each text
+    text = np.repeat(np.arange(len(counts)), counts)
     data = np.frombuffer(raw, np.uint8).astype(np.uint64)
     last = data[ends - 1] | np.where(ends - starts > 1, data[np.maximum(ends - 2, 0)], 0).astype(np.uint64) << np.uint64(8)
     keys = np.full(len(starts) + len(chunk.ends), END, np.uint64)
     keys[np.arange(len(starts)) + text] = word_codes(raw, starts, ends) & ~_GROUP | mix(last) & _GROUP
-    ends_at = np.searchsorted(text, np.arange(len(chunk.ends)), "right") + np.arange(len(chunk.ends))
-    return keys, np.searchsorted(ends_at, np.arange(len(keys)))
+    return keys, np.repeat(np.arange(len(counts)), counts + 1)
 
 
 def _trained(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -102,6 +102,16 @@ def by_group(keys: np.ndarray) -> np.ndarray:
     return keys >> np.uint64(7) | (keys & _GROUP) << np.uint64(57)
 
 
+def weigh(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of scores, in their place, and the sum of each row.
+
+    Scores are cut to what single precision can add up, far beyond any that training reaches.
+    """
+    np.clip(scores, -80, 80, out=scores)
+    np.exp(scores, out=scores)
+    return scores, scores @ np.ones(scores.shape[1], scores.dtype)
+
+
 @dataclass
 class Choice:
     """An exact softmax over a few items, given context vectors that stay as they are."""
@@ -116,27 +126,26 @@ class Choice:
         return cls(np.zeros((len(weights), WIDTH), np.float32), np.log(weights / weights.sum()).astype(np.float32),
                    np.ones((len(weights), WIDTH), np.float32))
 
-    def _scores(self, hidden: np.ndarray) -> np.ndarray:
-        """Logarithms of the shares but for a sum; the greatest is 0."""
-        scores = hidden @ self.output.T
-        scores += self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores
+    def _weights(self, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A positive weight of each item, and their sums; their ratios are the shares."""
+        weights = hidden @ self.output.T
+        weights += self.bias
+        return weigh(weights)
 
     def learn(self, hidden: np.ndarray, items: np.ndarray) -> None:
         """One step; steps shorten as a vector has moved more."""
-        error = self._scores(hidden)
-        np.exp(error, out=error)
-        error /= -error.sum(axis=1, keepdims=True)
+        error, total = self._weights(hidden)
+        error *= (-1 / total)[:, None]
         error[np.arange(len(items)), items] += 1
         slope = error.T @ hidden
-        self.squares += slope**2
-        self.output += CHOICE_RATE * slope / np.sqrt(self.squares)
+        self.squares += slope * slope
+        slope *= CHOICE_RATE
+        slope /= np.sqrt(self.squares)
+        self.output += slope
 
     def log_shares(self, hidden: np.ndarray, items: np.ndarray) -> np.ndarray:
-        scores = self._scores(hidden)
-        own = scores[np.arange(len(items)), items]
-        return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+        weights, total = self._weights(hidden)
+        return np.log(weights[np.arange(len(items)), items]) - np.log(total)
 
 
 @dataclass
@@ -204,18 +213,23 @@ class Model:
         n = len(self.bias)
         kinds, at = np.unique(before[:, 0] * n + before[:, 1], return_inverse=True)
         hidden = self.context[0][kinds // n] + self.context[1][kinds % n]
-        total = np.empty(len(kinds))
-        for begin in range(0, len(kinds), BATCH):
-            scores = hidden[begin:begin + BATCH] @ self.output.T + self.bias
-            top = scores.max(axis=1)
-            total[begin:begin + BATCH] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1, dtype=np.float64))
-        return np.einsum("ij,ij->i", hidden[at], self.output[items]) + self.bias[items] - total[at]
+        logs = np.empty(len(items), np.float32)
+        order = np.argsort(at, kind="stable")
+        edges = np.searchsorted(at[order], np.arange(0, len(kinds) + BATCH, BATCH))
+        for begin, first, last in zip(range(0, len(kinds), BATCH), edges[:-1], edges[1:]):
+            scores = hidden[begin:begin + BATCH] @ self.output.T
+            scores += self.bias
+            weights, total = weigh(scores)
+            own = order[first:last]
+            row = at[own] - begin
+            logs[own] = np.log(weights[row, items[own]]) - np.log(total)[row]
+        return logs
 
 
 def _by_choice(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Places of each group's tokens, in batches."""
-    order = np.argsort(groups, kind="stable")
-    edges = np.searchsorted(groups[order], np.arange(groups.max(initial=-1) + 2))
+    order = np.argsort(groups.astype(np.uint8), kind="stable")  # small numbers sort in one pass
+    edges = np.concatenate(([0], np.cumsum(np.bincount(groups, minlength=1))))
     for group in np.flatnonzero(edges[1:] > edges[:-1]):
         for begin in range(edges[group], edges[group + 1], BATCH):
             yield int(group), order[begin:min(begin + BATCH, edges[group + 1])]
@@ -246,9 +260,11 @@ def choose_words(model: Model, words: np.ndarray, before: np.ndarray, trained: n
         here = order[begin:end]
         known = draw.permutation(here[trained[here]])
         step = min(BATCH // 2, max(16, len(known) // 64))  # small classes need many steps too
-        for i in range(0, len(known), step):
-            now = known[i:i + step]
-            choice.learn(model.hidden(before[now]), item[at[now] - first])
+        for i in range(0, len(known), 16 * step):
+            now = known[i:i + 16 * step]
+            hidden, own_items = model.hidden(before[now]), item[at[now] - first]
+            for j in range(0, len(now), step):
+                choice.learn(hidden[j:j + step], own_items[j:j + step])
         for i in range(0, len(here), BATCH):
             now = here[i:i + BATCH]
             logs[now] = choice.log_shares(model.hidden(before[now]), item[at[now] - first]) + inside[at[now] - first]
@@ -256,7 +272,7 @@ def choose_words(model: Model, words: np.ndarray, before: np.ndarray, trained: n
 
 
 def _add(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    order = np.argsort(rows, kind="stable")
+    order = np.argsort(rows.astype(np.uint16), kind="stable")  # items are few, and so short numbers sort in two passes
     ranked = rows[order]
     first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
     table[ranked[first]] += np.add.reduceat(values[order], first, axis=0)
