@@ -2,7 +2,7 @@
 
 A record may land several times: exact repeats, newer versions, or old
 versions that arrive late.  ``latest_by`` keeps, per key, the row with the
-greatest ordering columns.  It is a hash aggregate with ``max_by``, so rows
+greatest ordering columns.  It is one aggregate with ``max_by``, so rows
 are combined map-side before the shuffle: a key holding a third of all rows
 costs one partial row per task, not a third of the data in one task.
 The merge is commutative, associative and idempotent, so landings can arrive
