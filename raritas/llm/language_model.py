@@ -385,7 +385,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     # Models have a fixed size; they are added up in two steps, so no task reads all of a large cluster's.
     parts = store(chunks.mapInArrow(train, "n long, model binary"), "models")
     some = max(1, int(parts.count() ** 0.5))
-    merged = parts.repartition(some).mapInArrow(add, "n long, model binary").coalesce(1).mapInArrow(add, "n long, model binary").first()
+    merged = parts.repartition(some).mapInArrow(add, "n long, model binary").repartition(1).mapInArrow(add, "n long, model binary").first()
     model = docs.sparkSession.sparkContext.broadcast(
         Model.unpack(np.frombuffer(merged.model) / merged.n, len(vocabulary.shares)) if merged else Model.start(vocabulary))
 
