@@ -199,3 +199,17 @@ def damaged_files(listing: DataFrame, log: DataFrame) -> DataFrame:
         F.max("attempted_at").alias("last_stored_at"))
     fault = F.when(F.col("listed").isNull(), "missing").when(F.coalesce("length", F.lit(0)) <= 0, "empty")
     return listed.join(stored, "path", "full").select("path", fault.alias("fault"), "last_stored_at").where("fault is not null")
+
+
+def outdated_files(manifest: DataFrame, listing: DataFrame, log: DataFrame) -> DataFrame:
+    """Stored targets whose url is no longer the one their file was last fetched from.
+
+    Only attempts that stored something count.  Urls compare exactly, as the part
+    after '?' tells one version of an image from the next.
+    """
+    fetched = log.where((F.col("outcome") == "fetched") & F.col("url").isNotNull()).groupBy("print_id", "path").agg(
+        F.max_by(F.struct("url", "attempted_at"), F.struct("attempted_at", "attempt_id")).alias("last"))
+    changed = manifest.join(fetched, ["print_id", "path"]).where(F.col("url") != F.col("last.url"))
+    return changed.join(listing.select("path"), "path", "left_semi").select(
+        "print_id", "face_index", "path", F.col("last.url").alias("fetched_url"), F.col("url").alias("current_url"),
+        F.col("last.attempted_at").alias("fetched_at"))

@@ -11,10 +11,10 @@ single shuffle-free projection of ``array_contains`` tests.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,6 +88,29 @@ def fit_vocabulary_frame(rows: DataFrame) -> DataFrame:
         family_rank[F.col("family")].alias("family_rank"))
 
 
+def whole_cost() -> Column:
+    """Card cost without its fraction; null if infinite."""
+    return F.col("cmc").try_cast("bigint")
+
+
+def trait_values(numbers: Mapping[str, Column], families: Sequence[str]) -> Column:
+    """Array of struct(trait, value) for one row of :func:`prepare_rows`.
+
+    Holds each non-null whole number as text and each different token in lower case.
+    """
+    none = F.array().cast("array<string>")
+    values = {name: F.when(number.isNotNull(), F.array(number.cast("string"))).otherwise(none) for name, number in numbers.items()}
+    values |= {fam: F.array_distinct(F.transform(f"_list_{fam}", lambda t: F.lower(t))) for fam in families}
+    labelled = lambda name: lambda value: F.struct(F.lit(name).alias("trait"), value.alias("value"))
+    return F.flatten(F.array(*[F.transform(found, labelled(name)) for name, found in values.items()]))
+
+
+def name_tokens(counts: DataFrame, rows: DataFrame) -> DataFrame:
+    """``counts`` per trait and value, with each token spelt as in the vocabulary of ``rows``."""
+    names = fit_vocabulary_frame(rows).select(F.col("family").alias("trait"), F.lower("token").alias("value"), "token")
+    return counts.join(names, ["trait", "value"], "left").withColumn("value", F.coalesce("token", "value")).select(counts.columns)
+
+
 @dataclass
 class TokenVocabulary:
     """Fitted multi-hot vocabulary: ordered (family, token) pairs."""

@@ -87,15 +87,20 @@ def classification_report(df: DataFrame, label: str, pred: str,
     return rows.unionByName(summary)
 
 
+def latest_scores(scores: DataFrame, key: str, version: str, label: str, pred: str, when: str) -> DataFrame:
+    """Each version's newest score of each row, without those that have no true label."""
+    latest = scores.groupBy(key, version).agg(F.max_by(F.struct(label, pred), when).alias("s"))
+    return latest.select(key, version, f"s.{label}", f"s.{pred}").where(F.col(label).isNotNull())
+
+
 def compare_versions(scores: DataFrame, key: str, version: str, label: str, pred: str, when: str) -> DataFrame:
     """Per pair of versions: rows scored by both, and which of the two were right.
 
     A version's latest score of a row counts, unless its label is null.  Pairs are
     formed among the few scores of one row, so the log is never joined to itself.
     """
-    latest = scores.groupBy(key, version).agg(F.max_by(F.struct(label, pred), when).alias("s")).where(F.col(f"s.{label}").isNotNull())
-    per_row = latest.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(
-        F.col(version).alias("version"), (F.col(f"s.{label}") == F.col(f"s.{pred}")).alias("right")))).alias("scores"))
+    per_row = latest_scores(scores, key, version, label, pred, when).groupBy(key).agg(F.array_sort(F.collect_list(F.struct(
+        F.col(version).alias("version"), (F.col(label) == F.col(pred)).alias("right")))).alias("scores"))
     pairs = F.flatten(F.transform("scores", lambda a, i: F.transform(
         F.slice("scores", i + 2, F.size("scores")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
     a, b = F.col("p.a.right"), F.col("p.b.right")

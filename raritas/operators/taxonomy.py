@@ -47,6 +47,13 @@ def newest_fetch(catalogs: DataFrame) -> DataFrame:
         .drop("_newest")
 
 
+def earlier_fetch(catalogs: DataFrame) -> DataFrame:
+    """Rows of each catalog's fetch before the newest, or of its only fetch."""
+    newest = newest_fetch(catalogs)
+    older = newest_fetch(catalogs.join(newest.select("catalog", "fetched_at"), ["catalog", "fetched_at"], "left_anti"))
+    return older.unionByName(newest.join(older.select("catalog"), "catalog", "left_anti"))
+
+
 def build_taxonomy(catalogs: DataFrame,
                    fan_out: Mapping[str, Sequence[str]] = FAN_OUT_CATEGORIES) -> DataFrame:
     """Distinct (kind, category, term) from the newest fetch of each catalog."""
@@ -170,6 +177,18 @@ def tag_type_line(df: DataFrame, col: str, terms: TermSets) -> DataFrame:
           for k in ("supertypes", "types", "subtypes")])
 
 
+def changed_tags(df: DataFrame, col: str, key: str, old: TermSets, new: TermSets) -> DataFrame:
+    """Old and new tags of the rows whose type line reads differently with the new terms."""
+    kinds = ("supertypes", "types", "subtypes")
+    tagged = df.select(key, col)
+    for age, terms in (("old", old), ("new", new)):
+        tagged = tag_type_line(tagged, col, terms).withColumnsRenamed({k: f"{age}_{k}" for k in kinds})
+    both = F.struct(*[F.col(f"{age}_{k}") for k in kinds for age in ("old", "new")])
+    # Filtering inside the array keeps Catalyst from tagging once for the filter and again for the result.
+    old_tags, new_tags = (lambda t, age=age: F.struct(*[t[f"{age}_{k}"].alias(k) for k in kinds]) for age in ("old", "new"))
+    return tagged.select(key, F.inline(F.filter(F.array(both), lambda t: old_tags(t) != new_tags(t))))
+
+
 def unknown_words(df: DataFrame, col: str, terms: TermSets, key: str) -> DataFrame:
     """Per (part, word): distinct rows where tagging could not use the word."""
     faces = tag_faces(F.col(col), terms)

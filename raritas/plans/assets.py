@@ -241,3 +241,8 @@ def sync_card_images(spark: SparkSession, root: str, timeout: float = 10.0,
 def damaged_image_files(spark: SparkSession, root: str) -> DataFrame:
     """Paths that count as stored although their file is empty or gone: path, fault, last_stored_at."""
     return assets.damaged_files(image_files(spark, root), fetch_log(spark, root))
+
+
+def outdated_image_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stored images whose source has changed since they were fetched; a sync skips them as present."""
+    return assets.outdated_files(manifest(spark, root), image_files(spark, root), fetch_log(spark, root))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from raritas.ml import model as rm
 from raritas.ml import monitor
 from raritas.operators import metrics
-from raritas.operators.features import TokenVocabulary, encode, prepare_rows
+from raritas.operators.features import TOKEN_FAMILIES, TokenVocabulary, encode, name_tokens, prepare_rows, trait_values, whole_cost
 from raritas.plans.assets import write_card_metadata
 from raritas.plans.metadata import split_rows
 from raritas.plans.models import write_report
@@ -27,6 +27,11 @@ def split_known_classes(table: DataFrame) -> DataFrame:
     return split_rows(table.where(known)).unionByName(table.where(~known).withColumn("split", F.lit(None).cast("string")))
 
 
+def usable_cards(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Feature rows of the printings with a stored image; writes their metadata and the quarantine below ``out``."""
+    return prepare_rows(write_card_metadata(spark, root, out).withColumnRenamed("print_id", rm.KEY))
+
+
 def predict_rarity_from_raw(spark: SparkSession, root: str) -> DataFrame:
     """print_id, rarity_numeric, split and the predicted class of every usable printing.
 
@@ -35,7 +40,7 @@ def predict_rarity_from_raw(spark: SparkSession, root: str) -> DataFrame:
     report on the test rows, and an alert if their accuracy is too low.
     """
     out = run_folder(spark, "predict_rarity_from_raw")
-    rows = prepare_rows(write_card_metadata(spark, root, out).withColumnRenamed("print_id", rm.KEY))
+    rows = usable_cards(spark, root, out)
     vocabulary = TokenVocabulary.fit(rows)
     encode(rows, vocabulary).write.parquet(f"{out}/features")
     table = spark.read.parquet(f"{out}/features")
@@ -55,3 +60,28 @@ def predict_rarity_from_raw(spark: SparkSession, root: str) -> DataFrame:
     if accuracy is None or accuracy < metrics.ALERT_THRESHOLD:
         monitor.send_alert(spark, f"{out}/alerts", accuracy, None, "", "low_accuracy")
     return predictions
+
+
+def analyse_stored_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Cards per chart and value, over the cards whose images are stored, with whole-number costs.
+
+    Every whole cost from the least to the greatest has a row in chart 'cmc'.  The feature
+    table and its train and test tables are written below the run folder.
+    """
+    out = run_folder(spark, "analyse_stored_cards")
+    rows = usable_cards(spark, root, out).withColumn("cmc", whole_cost())
+    encode(rows, TokenVocabulary.fit(rows)).write.parquet(f"{out}/features")
+    split = split_known_classes(spark.read.parquet(f"{out}/features"))
+    split.where("split is not null").write.partitionBy("split").parquet(f"{out}/split")
+
+    numbers = {c: F.col(c) for c in ("cmc", "num_colors", "num_types", "num_supertypes", "rarity_numeric")}
+    counts = rows.select(F.inline(trait_values(numbers, [family for family, _ in TOKEN_FAMILIES]))).groupBy("trait", "value").agg(
+        F.count(F.lit(1)).alias("rows"))
+    name_tokens(counts, rows).withColumnRenamed("trait", "chart").write.parquet(f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
+    least, greatest = counts.where("chart = 'cmc'").agg(F.min(F.col("value").cast("bigint")), F.max(F.col("value").cast("bigint"))).first()
+    if least is None:
+        return counts
+    costs = spark.range(least, greatest + 1).select(F.lit("cmc").alias("chart"), F.col("id").cast("string").alias("value"))
+    empty = costs.join(counts, ["chart", "value"], "left_anti").withColumn("rows", F.lit(0).cast("bigint"))
+    return counts.unionByName(empty)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from raritas.operators import metrics
+from raritas.operators.features import name_tokens, prepare_rows, trait_values, whole_cost
 from raritas.session import run_folder
 from raritas.sources.tables import read_table
 
@@ -69,3 +70,20 @@ def accuracy_trend(spark: SparkSession, root: str) -> DataFrame:
 def compare_model_versions(spark: SparkSession, root: str) -> DataFrame:
     """How often two model versions are right on the cards that both have scored."""
     return metrics.compare_versions(read_table(spark, root, "scored_cards"), "meta_id", "model_version", "rarity_true", "rarity_pred", "scored_at")
+
+
+def model_error_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Errors and bias of each model version per year, cost, colour, type and supertype of the scored cards.
+
+    The trait 'all' holds every card.  A positive bias means that cards are rated too rare.
+    """
+    rows = prepare_rows(read_table(spark, root, "card_metadata"))
+    traits = F.concat(F.array(F.struct(F.lit("all").alias("trait"), F.lit("all").alias("value"))), trait_values(
+        {"year": F.col("year"), "num_colors": F.col("num_colors"), "cost": whole_cost()}, ["color", "type", "supertype"]))
+    scores = metrics.latest_scores(read_table(spark, root, "scored_cards"), "meta_id", "model_version", "rarity_true", "rarity_pred", "scored_at")
+    wrong = F.col("rarity_pred") != F.col("rarity_true")
+    counts = scores.join(rows.select("meta_id", traits.alias("traits")), "meta_id") \
+        .select("model_version", "rarity_true", "rarity_pred", F.inline("traits")).groupBy("model_version", "trait", "value").agg(
+            F.count(F.lit(1)).alias("cards"), F.count_if(wrong).alias("errors"), F.avg(wrong.cast("int")).alias("error_rate"),
+            F.avg(F.col("rarity_pred") - F.col("rarity_true")).alias("bias"))
+    return name_tokens(counts, rows)

@@ -124,6 +124,13 @@ def unknown_type_terms(spark: SparkSession, root: str) -> DataFrame:
         "type_line", terms, "print_id")
 
 
+def retag_after_catalog_update(spark: SparkSession, root: str) -> DataFrame:
+    """Old and new tags of the printings that the newest catalog fetch reads differently."""
+    catalogs = read_table(spark, root, "type_catalogs")
+    old = taxonomy.TermSets.from_taxonomy(taxonomy.build_taxonomy(taxonomy.earlier_fetch(catalogs)))
+    return taxonomy.changed_tags(current_printings(spark, root, ["type_line"]), "type_line", "print_id", old, term_sets(spark, root))
+
+
 def set_rarity_mix(spark: SparkSession, root: str) -> DataFrame:
     """Current eligible printings per set and rarity class, with the class share of the set.
 
@@ -141,5 +148,5 @@ def set_rarity_mix(spark: SparkSession, root: str) -> DataFrame:
 __all__ = [
     "latest_card_printings", "printing_version_history", "filter_eligible_printings",
     "apply_card_defaults", "card_text_metrics", "count_eligible_printings",
-    "build_type_taxonomy", "tag_type_lines", "unknown_type_terms", "set_rarity_mix", "F",
+    "build_type_taxonomy", "tag_type_lines", "unknown_type_terms", "retag_after_catalog_update", "set_rarity_mix", "F",
 ]

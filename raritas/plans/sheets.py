@@ -8,6 +8,8 @@ published as headed CSV in bounded files (at most 1000 rows each).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,16 +55,15 @@ def drop_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
     return drop_incomplete(rows, EXPORT_COLUMNS).select("sheet", "row_num")
 
 
-def clean_and_scale(table: DataFrame) -> DataFrame:
-    """Complete, typed, distinct rows with numeric columns in [0, 1]."""
+def clean_and_scale(table: DataFrame, numeric: Sequence[str] = NUMERIC_EXPORT_COLUMNS) -> DataFrame:
+    """Complete, typed, distinct rows with the ``numeric`` columns in [0, 1]."""
     complete = drop_incomplete(table.select(*EXPORT_COLUMNS), EXPORT_COLUMNS)
-    typed = cast_numeric(complete, NUMERIC_EXPORT_COLUMNS).distinct()
-    return min_max(typed, NUMERIC_EXPORT_COLUMNS)
+    typed = cast_numeric(complete, numeric).distinct()
+    return min_max(typed, numeric)
 
 
-def clean_and_scale_published(spark: SparkSession, root: str) -> DataFrame:
-    """Clean and scale the 'train' sheet; publish the result as 'processed'."""
-    result = clean_and_scale(train_sheet(spark, root))
+def publish_processed(spark: SparkSession, root: str, result: DataFrame) -> DataFrame:
+    """Publish ``result`` as table 'processed', in place of the earlier one; returns it as written."""
     out = new_run(spark, "clean_and_scale_published", root)
     result.write.mode("overwrite").parquet(f"{out}/processed_parquet")
     result = spark.read.parquet(f"{out}/processed_parquet")
@@ -71,6 +72,11 @@ def clean_and_scale_published(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
+def clean_and_scale_published(spark: SparkSession, root: str) -> DataFrame:
+    """Clean and scale the 'train' sheet; publish the result as 'processed'."""
+    return publish_processed(spark, root, clean_and_scale(train_sheet(spark, root)))
+
+
 def plain_decimal(number):
     """Shortest decimal text of a finite double, never with an exponent."""
     text = number.cast("string")
@@ -133,3 +139,12 @@ def published_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if out is None:
         raise FileNotFoundError(f"{name!r} was never published for {root}")
     return read_published(spark, f"{out}/published", name)
+
+
+def publish_and_clean_printings(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the raw printings, then clean, scale and publish what the 'train' table gives back.
+
+    Only the cost is a number here: collector numbers of raw printings carry letters.
+    """
+    split_and_publish_printings(spark, root)
+    return publish_processed(spark, root, clean_and_scale(published_table(spark, root, "train"), ["cmc"]))
