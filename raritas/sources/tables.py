@@ -7,7 +7,8 @@ JSON landings and streaming reads never rely on inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 IMAGE_URIS = T.StructType([
@@ -115,14 +116,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_json_array(spark: SparkSession, path: str,
-                    schema: T.StructType = PRINTING_SCHEMA) -> DataFrame:
-    """One row per element of a file holding a top-level JSON array.
+def json_elements(text: Column, schema: T.StructType = PRINTING_SCHEMA) -> Column:
+    """Elements that one line of a JSON array of objects holds, as an array.
 
-    A JSON array file cannot be split, so each file is one task; land the
-    result as Parquet once and let later jobs read that.
+    The line may carry the brackets of the whole array and commas at its ends.  A
+    line that does not hold whole elements is an error.
     """
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+    inner = F.regexp_replace(text, r"^[\s\[,\ufeff]+|[\s\],]+$", "")
+    return F.from_json(F.concat(F.lit("["), inner, F.lit("]")), T.ArrayType(schema), {"mode": "FAILFAST"})
+
+
+def read_json_array(spark: SparkSession, path: str, schema: T.StructType = PRINTING_SCHEMA,
+                    whole_lines: bool = True) -> DataFrame:
+    """One row per element of the files that hold a top-level JSON array of objects.
+
+    Bulk exports write whole elements on each line, so even a single file is read by
+    many tasks.  Set ``whole_lines`` to False for arrays whose elements run over
+    several lines: each file is then one task.
+    """
+    if whole_lines:
+        return spark.read.text(path).select(F.inline(json_elements(F.col("value"), schema)))
+    return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str, threads: int = 8) -> dict[str, str]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from raritas.operators.versions import latest_by
 from raritas.plans.assets import card_metadata_from
 from raritas.session import job_folder
 from raritas.sources.tables import (FETCH_LOG_SCHEMA, MONITOR_RUN_SCHEMA, PRINTING_SCHEMA,
-                                    read_table)
+                                    json_elements, read_table)
 from raritas.streaming.upsert import current, delta_writer, file_stream, run_to_end
 
 PRINT_KEY, PRINT_ORDER = ["print_id"], ["updated_at", "landed_at"]
@@ -38,6 +38,40 @@ def stream_latest_printings(spark: SparkSession, root: str) -> DataFrame:
     return latest_printings_stream(spark, root, job_folder(spark, "stream_latest_printings", root))
 
 
+def land_exports(spark: SparkSession, exports: str, out: str) -> DataFrame:
+    """Upsert bulk exports into the current printings table; report what each export brought.
+
+    An export is a JSON array of printings in ``<exports>/<name that ends in its date>/``.
+    Each run takes the exports that arrived since the last one.  The checkpoint and
+    landings named by batch let a stopped run start again without losing or doubling
+    any.  The report compares every export with all of earlier date, whenever they
+    arrived: printings are added, updated (their newest version is later than any
+    before) or unchanged.
+    """
+    day = F.regexp_extract("_metadata.file_path", r"(\d{4}-\d{2}-\d{2})/[^/]*$", 1).cast("date")
+    lines = spark.readStream.schema("value string").text(f"{exports.rstrip('/')}/*")
+    elements = lines.select(day.alias("export_date"), F.explode(json_elements(F.col("value"))).alias("printing"))
+    upsert = delta_writer(f"{out}/table", PRINT_KEY, PRINT_ORDER)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        landing = f"{out}/landings/batch={batch_id:012d}"
+        batch.select("export_date", "printing.*").write.mode("overwrite").parquet(landing)
+        upsert(spark.read.parquet(landing).drop("export_date"), batch_id)
+
+    run_to_end(elements, land, f"{out}/checkpoint")
+    brought = spark.read.schema("export_date date, print_id string, updated_at timestamp").parquet(f"{out}/landings/*").groupBy(
+        "export_date", "print_id").agg(F.count(F.lit(1)).alias("records"), F.max("updated_at").alias("newest"))
+    earlier = F.max("newest").over(Window.partitionBy("print_id").orderBy("export_date").rowsBetween(Window.unboundedPreceding, -1))
+    return brought.withColumn("earlier", earlier).groupBy("export_date").agg(
+        F.sum("records").alias("records"), F.count_if(F.col("earlier").isNull()).alias("added"),
+        F.count_if(F.col("newest") > F.col("earlier")).alias("updated"), F.count_if(F.col("newest") <= F.col("earlier")).alias("unchanged"))
+
+
+def exported_printings(spark: SparkSession, out: str) -> DataFrame:
+    """The current printings table that :func:`land_exports` keeps at ``out``."""
+    return current(spark, f"{out}/table", PRINT_KEY, PRINT_ORDER, PRINTING_SCHEMA)
+
+
 #: A fetch target's state: its latest attempt.
 TARGET = ["print_id", "face_name", "path"]
 ATTEMPT_ORDER = ["attempted_at", "attempt_id"]
