@@ -18,10 +18,10 @@ window partitioned by (label, bucket).
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raritas.functions.columns import col_, hash_bucket, seeded_hash
@@ -48,6 +48,11 @@ def class_quotas(counts: Mapping, test_share: float) -> dict:
     return base
 
 
+def _named(columns: Sequence[str]) -> list[Column]:
+    """Columns by their whole name, which may hold a dot."""
+    return [F.col(f"`{c.replace('`', '``')}`") for c in columns]
+
+
 def class_counts(df: DataFrame, label: str) -> dict:
     rows = df.groupBy(label).count().orderBy(label).limit(MAX_CLASSES + 1).collect()
     if len(rows) > MAX_CLASSES:
@@ -116,7 +121,7 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     boundary = joined.where(~(inside | past)).withColumn(
         split_col, F.when(F.col("_before") + F.row_number().over(w) <= F.col("_quota"),
                           F.lit("train")).otherwise(F.lit("test")))
-    cols = [*df.columns, split_col]
+    cols = _named([*df.columns, split_col])
     return decided.select(cols).unionByName(boundary.select(cols))
 
 
@@ -142,21 +147,53 @@ def random_split(df: DataFrame, key: str | None = None, test_share: float = 0.3,
     boundary = joined.where(~(inside | past)).withColumn(
         split_col, F.when(F.col("_before") + F.row_number().over(w) <= F.col("_quota"),
                           F.lit("train")).otherwise(F.lit("test")))
-    cols = [*df.columns, split_col]
+    cols = _named([*df.columns, split_col])
     return decided.select(cols).unionByName(boundary.select(cols))
 
 
-def stratified_folds(df: DataFrame, label: str, key: str, k: int = 5, seed: int = 42,
-                     fold_col: str = "fold") -> DataFrame:
-    """Assign rows to ``k`` folds; within a class, fold sizes differ by <= 1.
+def class_ranks(df: DataFrame, label: str, key: str, seed: int = 42, rank_col: str = "rank") -> DataFrame:
+    """Number the rows of each class from 1 in the seeded hash order.
 
-    Rows are ranked inside their class in the seeded hash order (one balanced
-    shuffle by (label, bucket)); the fold is the rank modulo ``k``.
+    One balanced shuffle by (label, bucket) does it, however large a class is.
     """
     ranked = _ranked_frame(df, label, key, seed)
     offsets = F.broadcast(_bucket_offsets(ranked, label, None))
     w = Window.partitionBy(label, "_bucket").orderBy("_h", key)
-    rank = F.col("_before") + F.row_number().over(w)
-    out = ranked.join(offsets, [label, "_bucket"]).withColumn(
-        fold_col, ((rank - 1) % k).cast("int"))
-    return out.select(*df.columns, fold_col)
+    return ranked.join(offsets, [label, "_bucket"]).withColumn(
+        rank_col, F.col("_before") + F.row_number().over(w)).select(_named([*df.columns, rank_col]))
+
+
+def stratified_folds(df: DataFrame, label: str, key: str, k: int = 5, seed: int = 42,
+                     fold_col: str = "fold") -> DataFrame:
+    """Assign rows to ``k`` folds; within a class, fold sizes differ by <= 1."""
+    ranked = class_ranks(df, label, key, seed, "_rank")
+    return ranked.withColumn(fold_col, ((F.col("_rank") - 1) % k).cast("int")).drop("_rank")
+
+
+def grouped_split(df: DataFrame, group: str, test_share: float = 0.3, seed: int = 42,
+                  split_col: str = "split") -> DataFrame:
+    """Add ``split`` ('train'/'test') so that all rows of a group lie on one side.
+
+    Groups are taken in the seeded hash order; those up to one boundary are test.
+    The boundary is the one nearest to ``test_share`` of all rows that leaves a group
+    on both sides, so test misses that share by at most the largest group.  Rows
+    without a group form one.  Fewer than two groups raise ``ValueError``.
+
+    Only the group sizes are shuffled; rows are then compared with the boundary, so
+    a group of any size stays spread over tasks.
+    """
+    order = seeded_hash(seed, group)
+    sizes = df.groupBy(order.alias("_h")).agg(F.count(F.lit(1)).alias("_cnt")).select(
+        F.lit(0).alias("_stratum"), "_h", "_cnt", hash_bucket(F.col("_h"), BUCKET_DIGITS).alias("_bucket")).cache()
+    groups, n = sizes.agg(F.count(F.lit(1)), F.sum("_cnt")).first()
+    if groups < 2:
+        raise ValueError(f"{groups} groups in {group!r} cannot be split in two")
+    per_bucket = sizes.groupBy("_stratum", "_bucket").agg(F.sum("_cnt").alias("_cnt"))
+    offsets = F.broadcast(_bucket_offsets(sizes, "_stratum", None, per_bucket).select("_bucket", "_before"))
+    w = Window.partitionBy("_bucket").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sizes.join(offsets, "_bucket").select("_h", "_cnt", (F.col("_before") + F.coalesce(F.sum("_cnt").over(w), F.lit(0))).alias("_start"))
+    # Past the wanted share by less than half its size, a group brings test nearer to it.
+    near = 2 * F.col("_start") + F.col("_cnt") <= math.floor(2 * Fraction(str(test_share)) * n)
+    last = placed.where(((F.col("_start") == 0) | near) & (F.col("_start") + F.col("_cnt") < n)).agg(F.max("_h")).first()[0]
+    sizes.unpersist()
+    return df.withColumn(split_col, F.when(order <= last, "test").otherwise("train"))

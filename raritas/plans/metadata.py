@@ -32,9 +32,9 @@ def metadata(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "card_metadata")
 
 
-def features(spark: SparkSession, root: str) -> tuple[DataFrame, TokenVocabulary]:
-    """Prepared and encoded feature table with its fitted vocabulary."""
-    rows = prepare_rows(metadata(spark, root))
+def features(spark: SparkSession, root: str, landing: str = "card_metadata") -> tuple[DataFrame, TokenVocabulary]:
+    """Prepared and encoded feature table of a metadata landing, with its fitted vocabulary."""
+    rows = prepare_rows(read_table(spark, root, landing))
     vocab = TokenVocabulary.fit(rows)
     return encode(rows, vocab), vocab
 
