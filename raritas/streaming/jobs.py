@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from raritas.operators import assets, metrics
+from raritas.operators.catalog import filter_eligible
 from raritas.operators.versions import latest_by
 from raritas.plans.assets import card_metadata_from
 from raritas.session import job_folder
-from raritas.sources.tables import (FETCH_LOG_SCHEMA, MONITOR_RUN_SCHEMA, PRINTING_SCHEMA,
+from raritas.sources.tables import (FETCH_LOG_SCHEMA, IMAGE_FILE_SCHEMA, MONITOR_RUN_SCHEMA, PRINTING_SCHEMA,
                                     json_elements, read_table)
 from raritas.streaming.upsert import current, delta_writer, file_stream, run_to_end
 
@@ -136,41 +137,66 @@ METADATA_STATE = T.StructType([
 ])
 
 
+#: Images that a printing needs and the listing did not hold when its metadata was last built.
+WAITING_STATE = T.StructType([
+    T.StructField("print_id", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("paths", T.ArrayType(T.StringType())),
+])
+FILE_KEY, FILE_ORDER = ["path"], ["modified_at"]
+
+
 def card_metadata_stream(spark: SparkSession, source: str, out: str,
                          files_per_batch: int | None = None) -> DataFrame:
-    """Rebuild metadata rows of the printings each batch touches.
-
-    The batch's printings are merged into the current printings table; the
-    touched printings are re-flattened against the catalogs and the image
-    listing as they are at that moment.  Printings that became ineligible or
-    rejected leave a tombstone, so their earlier metadata row disappears.
+    """Rebuild metadata rows of the printings that each batch touches.
+
+    Printings and image listings arrive as two streams, in any order.  A batch
+    touches the printings it brings and those that wait for an image it lists, so a
+    printing rejected for want of an image gets its row once the image is there.
+    Touched printings are flattened again from their current version, the catalogs
+    and the listing so far.  Printings that became ineligible or rejected leave a
+    tombstone, so their earlier metadata row disappears.
     """
-    stream = file_stream(spark, source, "card_printings", PRINTING_SCHEMA, files_per_batch)
-    printings_dir, meta_dir = f"{out}/printings", f"{out}/metadata"
+    kinds = {"printing": ("card_printings", PRINTING_SCHEMA), "file": ("image_files", IMAGE_FILE_SCHEMA)}
+    arriving = [file_stream(spark, source, table, schema, files_per_batch).select(*[
+        F.struct(*schema.fieldNames()).alias(k) if k == kind else F.lit(None).cast(kinds[k][1]).alias(k) for k in kinds])
+        for kind, (table, schema) in kinds.items()]
+    printings_dir, files_dir, waiting_dir, meta_dir = (f"{out}/{name}" for name in ("printings", "files", "waiting", "metadata"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        delta_writer(printings_dir, PRINT_KEY, PRINT_ORDER)(batch, batch_id)
-        touched = batch.select("print_id").distinct()
+        printings, files = (batch.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in kinds)
+        delta_writer(printings_dir, PRINT_KEY, PRINT_ORDER)(printings, batch_id)
+        delta_writer(files_dir, FILE_KEY, FILE_ORDER)(files, batch_id)
+        waiting = current(spark, waiting_dir, PRINT_KEY, ["batch_id"], WAITING_STATE, before=batch_id)
+        woken = waiting.select("print_id", F.explode("paths").alias("path")).join(files.select("path"), "path", "left_semi")
+        touched = printings.select("print_id").union(woken.select("print_id")).distinct()
+        touched.write.mode("overwrite").parquet(f"{out}/touched/batch={batch_id:012d}")
+        touched = spark.read.parquet(f"{out}/touched/batch={batch_id:012d}")
+
         now = current(spark, printings_dir, PRINT_KEY, PRINT_ORDER, PRINTING_SCHEMA) \
             .join(touched, "print_id", "left_semi")
-        meta, _ = card_metadata_from(now, read_table(spark, source, "type_catalogs"),
-                                     read_table(spark, source, "image_files"))
+        listing = current(spark, files_dir, FILE_KEY, FILE_ORDER, IMAGE_FILE_SCHEMA)
+        meta, _ = card_metadata_from(now, read_table(spark, source, "type_catalogs"), listing)
         fresh = meta.withColumn("rejected", F.lit(False))
         gone = touched.join(meta.select("print_id"), "print_id", "left_anti") \
             .withColumn("rejected", F.lit(True))
-        rows = fresh.unionByName(gone, allowMissingColumns=True) \
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows.select(*METADATA_STATE.fieldNames()).write.mode("overwrite") \
-            .parquet(f"{meta_dir}/deltas/batch={batch_id:012d}")
-
-    run_to_end(stream, process, f"{out}/checkpoint")
+        absent = assets.asset_manifest(filter_eligible(now)).where("path is not null").join(
+            assets.stored_paths(listing), "path", "left_anti").groupBy("print_id").agg(F.collect_set("path").alias("paths"))
+        # A printing that waits for nothing any more has an empty list, which replaces its earlier one.
+        waits = touched.join(absent, "print_id", "left").withColumn("paths", F.coalesce("paths", F.array().cast("array<string>")))
+        for rows, schema, folder in ((fresh.unionByName(gone, allowMissingColumns=True), METADATA_STATE, meta_dir),
+                                     (waits, WAITING_STATE, waiting_dir)):
+            rows.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*schema.fieldNames()).write.mode("overwrite") \
+                .parquet(f"{folder}/deltas/batch={batch_id:012d}")
+
+    run_to_end(arriving[0].union(arriving[1]), process, f"{out}/checkpoint")
     state = current(spark, meta_dir, ["print_id"], ["batch_id"], METADATA_STATE)
     return state.where(~F.col("rejected")).drop("batch_id", "rejected")
 
 
 def stream_card_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """Card metadata (keyed by print_id) maintained from a printing stream."""
-    return card_metadata_stream(spark, root, job_folder(spark, "stream_card_metadata", root))
+    """Card metadata (keyed by print_id) maintained from streams of printings and image listings."""
+    return card_metadata_stream(spark, root, job_folder(spark, "card_metadata_stream", root))
 
 
 __all__ = ["stream_latest_printings", "stream_image_fetch_summary", "stream_quality_alerts",

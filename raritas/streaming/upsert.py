@@ -65,9 +65,12 @@ def _latest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
 
 
 def current(spark: SparkSession, table_dir: str, keys: Sequence[str],
-            order: Sequence[str], schema: T.StructType) -> DataFrame:
+            order: Sequence[str], schema: T.StructType, before: int | None = None) -> DataFrame:
     """The current table: latest row per key over the newest snapshot and later deltas.
 
+    With ``before``, deltas of that batch and later ones do not count: a batch that is
+    retried then sees the same state as the first time.
+
     Deltas already folded into the snapshot are skipped by partition pruning
     on the batch id, so reading stays proportional to the table plus the
     batches since the last compaction.
@@ -82,6 +85,8 @@ def current(spark: SparkSession, table_dir: str, keys: Sequence[str],
         deltas = spark.read.parquet(f"{table_dir}/deltas")
         if upto is not None:
             deltas = deltas.where(F.col("batch") > upto)
+        if before is not None:
+            deltas = deltas.where(F.col("batch") < before)
         parts.append(deltas.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
     if not parts:
         return spark.createDataFrame([], schema)

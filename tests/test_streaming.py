@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from raritas.operators.assets import fetch_summary
 from raritas.operators.metrics import quality_gate
 from raritas.operators.versions import latest_printings
+from raritas.plans.assets import build_card_metadata
 from raritas.sources.tables import read_table
-from raritas.streaming.jobs import (fetch_summary_stream, latest_printings_stream,
+from raritas.streaming.jobs import (card_metadata_stream, fetch_summary_stream, latest_printings_stream,
                                     quality_alerts_stream)
 
 
@@ -89,3 +90,20 @@ def test_compaction_keeps_the_current_table(spark, sf001, scratch):
     assert as_counter(got.collect()) == as_counter(latest_printings(raw).collect())
     again = current(spark, f"{out}/table", ["print_id"], ["updated_at", "landed_at"], PRINTING_SCHEMA)
     assert again.count() == got.count()
+
+
+def test_printings_wait_for_their_images(spark, sf001, scratch):
+    source, out = f"{scratch}/src", f"{scratch}/job"
+    read_table(spark, sf001, "type_catalogs").write.parquet(f"{source}/type_catalogs.parquet")
+    first, second = read_table(spark, sf001, "card_printings").randomSplit([0.8, 0.2], 3)
+    early, late = read_table(spark, sf001, "image_files").randomSplit([0.3, 0.7], 5)
+    land(first, source, "card_printings", 2, 1)
+    assert card_metadata_stream(spark, source, out).isEmpty()
+    land(early, source, "image_files", 2, 2)
+    some = card_metadata_stream(spark, source, out, files_per_batch=1).count()
+    second.write.parquet(f"{source}/card_printings-late.parquet")
+    late.write.parquet(f"{source}/image_files-late.parquet")
+    got = card_metadata_stream(spark, source, out)
+    expected = build_card_metadata(spark, sf001)
+    assert 0 < some < expected.count()
+    assert as_counter(got.select(expected.columns).collect()) == as_counter(expected.collect())
