@@ -64,6 +64,12 @@ def test_points_lie_between_near_rows():
     assert np.isnan(odd[:, 0]).all() and (odd[:, 1] == -np.inf).all()
 
 
+def test_partitions_grow_slower_than_rows():
+    assert [rm.training_partitions(n) for n in (0, 10_000, 160_000, 200_001)] == [8, 8, 8, 11]
+    assert rm.training_partitions(1_000_000) == rm.training_partitions(7_000_000) == 24
+    assert rm.training_partitions(30_000_000) == 100
+
+
 def test_classes_are_filled_and_weighted(spark, monkeypatch):
     monkeypatch.setattr("raritas.ml.balancing.BLOCK_ROWS", 3)
     monkeypatch.setattr("raritas.ml.balancing.MADE_ROWS", 5)
