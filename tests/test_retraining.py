@@ -64,6 +64,12 @@ def test_points_lie_between_near_rows():
     assert np.isnan(odd[:, 0]).all() and (odd[:, 1] == -np.inf).all()
 
 
+def test_indicators_keep_few_values():
+    values = np.array([[0.0, 0.0], [1.0, 0.0], [0.0, 1.0], [1.0, 1.0]])
+    made = between_neighbours(values, np.array([500] * 4), [1])
+    assert all(len(np.unique(column)) <= 20 for column in made.T)
+
+
 def test_partitions_grow_slower_than_rows():
     assert [rm.training_partitions(n) for n in (0, 10_000, 160_000, 200_001)] == [8, 8, 8, 11]
     assert rm.training_partitions(1_000_000) == rm.training_partitions(7_000_000) == 24
