@@ -2,10 +2,10 @@
 
 Candidates are random forest, decision tree, logistic regression and
 Gaussian naive Bayes, each with and without unit-range scaling, over a small
-seeded grid.  Each candidate family is one MLlib ``CrossValidator`` using the
-precomputed stratified ``fold`` column, so folds are identical for every
-candidate and independent of partitioning.  Candidates are cross-validated
-from parallel threads; each fit is itself a distributed Spark job.
+seeded grid.  All are judged on the precomputed stratified ``fold`` column, so
+folds are identical for every candidate and independent of partitioning.
+Candidates are fitted from parallel threads; each fit is itself a distributed
+Spark job.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegressio
                                        NaiveBayes, RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from raritas.ml.model import plain_inputs, spread, with_label
 from raritas.ml.scaling import UnitRangeScaler, scaled_names
 
 SEED = 42
+FOLDS = 5
 
 
 @dataclass
@@ -79,36 +80,60 @@ def candidates(budget_per_family: int = 2, seed: int = SEED) -> list[Candidate]:
     return out
 
 
-def candidate_pipeline(c: Candidate, features: Sequence[str]) -> Pipeline:
+def input_stages(features: Sequence[str], scaled: bool) -> list:
+    """Stages that gather the feature columns, rescaled or not, in one vector."""
     stages, inputs = plain_inputs(features)
-    if c.scaled:
+    if scaled:
         stages.append(UnitRangeScaler(inputCols=inputs))
         inputs = scaled_names(inputs)
+    return [*stages, VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")]
+
+
+def candidate_classifier(c: Candidate):
     clf = _classifier(c.family)
-    clf = clf.copy({clf.getParam(k): v for k, v in c.settings.items()})
-    stages += [VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"), clf]
-    return Pipeline(stages=stages)
+    return clf.copy({clf.getParam(k): v for k, v in c.settings.items()})
+
+
+def candidate_pipeline(c: Candidate, features: Sequence[str]) -> Pipeline:
+    return Pipeline(stages=[*input_stages(features, c.scaled), candidate_classifier(c)])
 
 
 def cross_validate(train: DataFrame, features: Sequence[str], cands: Sequence[Candidate],
                    parallelism: int = 8) -> list[tuple[Candidate, float]]:
-    """Mean fold accuracy of each candidate; ``train`` carries a ``fold`` column."""
+    """Mean fold accuracy of each candidate; ``train`` carries a ``fold`` column.
+
+    The feature vectors of a fold are made once, scaled and unscaled, and shared by
+    all candidates.  Raises ``ValueError`` unless folds 0 to 4 all have rows.
+    """
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="accuracy")
     data = spread(with_label(train)).cache()
+    totals = dict.fromkeys((c.name for c in cands), 0.0)
 
-    def score(c: Candidate) -> tuple[Candidate, float]:
-        cv = CrossValidator(estimator=candidate_pipeline(c, features),
-                            estimatorParamMaps=ParamGridBuilder().build(), evaluator=evaluator,
-                            foldCol="fold", numFolds=5, parallelism=1, seed=SEED,
-                            collectSubModels=False)
-        return c, float(cv.fit(data).avgMetrics[0])
+    def vectors(fold: int, scaled: bool) -> tuple[DataFrame, DataFrame]:
+        learned, held_out = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
+        inputs = Pipeline(stages=input_stages(features, scaled)).fit(learned)
+        return tuple(inputs.transform(rows).select("label", "features").cache() for rows in (learned, held_out))
 
-    # Each candidate is a chain of small Spark jobs; running candidates from
-    # several threads lets the scheduler overlap them.
+    # Each fit is a chain of small Spark jobs; running candidates from several
+    # threads lets the scheduler overlap them.
     try:
+        folds = {r["fold"] for r in data.select("fold").distinct().limit(FOLDS + 1).collect()}
+        if folds != set(range(FOLDS)):
+            raise ValueError(f"folds 0 to {FOLDS - 1} must all have rows, and no others; found {folds}")
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            return list(pool.map(score, cands))
+            for fold in range(FOLDS):
+                made = {scaled: vectors(fold, scaled) for scaled in {c.scaled for c in cands}}
+
+                def score(c: Candidate) -> float:
+                    learned, held_out = made[c.scaled]
+                    return evaluator.evaluate(candidate_classifier(c).fit(learned).transform(held_out))
+
+                for c, accuracy in zip(cands, pool.map(score, cands)):
+                    totals[c.name] += accuracy
+                for rows in sum(made.values(), ()):
+                    rows.unpersist()
+        return [(c, totals[c.name] / FOLDS) for c in cands]
     finally:
         data.unpersist()
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from raritas.ml import model as rm
+from raritas.ml import search
 from raritas.ml.balancing import between_neighbours, fill_classes, nearest_rows, with_class_weights
 from raritas.operators.changes import row_changes
 from raritas.operators.features import prepare_rows
@@ -76,6 +77,17 @@ def test_partitions_grow_slower_than_rows():
     assert rm.training_partitions(30_000_000) == 100
 
 
+def test_candidates_share_the_vectors_of_a_fold(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(search, "input_stages", lambda features, scaled, stages=search.input_stages: made.append(scaled) or stages(features, scaled))
+    rows = spark.createDataFrame([(i, i % 2, float(i % 2), i // 2 % 5) for i in range(60)], "meta_id long, rarity_numeric int, cost double, fold int")
+    cands = [search.Candidate(f"{family}{scaled}", family, scaled, {}) for family in ("decision_tree", "naive_bayes") for scaled in (False, True)]
+    assert search.cross_validate(rows, ["cost"], cands) == [(c, 1.0) for c in cands]
+    assert sorted(made) == [False] * 5 + [True] * 5
+    with pytest.raises(ValueError):
+        search.cross_validate(rows.where("fold < 4"), ["cost"], cands)
+
+
 def test_classes_are_filled_and_weighted(spark, monkeypatch):
     monkeypatch.setattr("raritas.ml.balancing.BLOCK_ROWS", 3)
     monkeypatch.setattr("raritas.ml.balancing.MADE_ROWS", 5)
