@@ -77,6 +77,16 @@ def test_partitions_grow_slower_than_rows():
     assert rm.training_partitions(30_000_000) == 100
 
 
+def test_like_rows_follow_each_other_in_full_partitions(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("id AS meta_id", "CAST(id % 6 AS INT) AS rarity_numeric", "CAST(id * 7 % 5 AS INT) AS cmc", "CAST(id % 3 = 0 AS INT) AS `type_a.b`")
+    parts = lambda: rm.spread(rm.with_label(rows)).select("`type_a.b`", "cmc", "rarity_numeric", "meta_id").rdd.glom().collect()
+    assert all([r.meta_id for r in part] == sorted(r.meta_id for r in part) for part in parts())
+    monkeypatch.setattr(rm, "ROWS_PER_PARTITION", 20)
+    full = parts()
+    assert len(full) == rm.ENOUGH_PARTITIONS and sum(map(len, full)) == 600
+    assert all(part == sorted(part) for part in full)
+
+
 def test_candidates_share_the_vectors_of_a_fold(spark, monkeypatch):
     made = []
     monkeypatch.setattr(search, "input_stages", lambda features, scaled, stages=search.input_stages: made.append(scaled) or stages(features, scaled))
