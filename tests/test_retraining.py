@@ -87,6 +87,21 @@ def test_like_rows_follow_each_other_in_full_partitions(spark, monkeypatch):
     assert all(part == sorted(part) for part in full)
 
 
+def test_scoring_reads_dense_vectors_of_ordered_rows(spark):
+    rows = spark.range(0, 400, 1, 2).selectExpr(
+        "id AS meta_id", "CAST(id * 7 % 5 > 2 AS INT) AS rarity_numeric", "IF(id % 50 = 0, NULL, CAST(id * 7 % 5 AS DOUBLE)) AS cmc",
+        *[f"CAST(id % {n} = 0 AS INT) AS `type_{n}.x`" for n in range(2, 12)])
+    names = rm.feature_columns(rows)
+    for scaled in (False, True):
+        model = rm.fit(rows.dropna(), rm.forest_pipeline(names, scaled=scaled, params={"numTrees": 5, "maxDepth": 4}))
+        scored = rm.predict(model, rows)
+        assert {type(r.features).__name__ for r in scored.select("features").collect()} == {"DenseVector"}
+        assert [r.asDict() for r in scored.select("meta_id", "prediction").orderBy("meta_id").collect()] == \
+            [r.asDict() for r in model.transform(rows).selectExpr("meta_id", "CAST(prediction AS INT) AS prediction").orderBy("meta_id").collect()]
+        for part in scored.select(*[f"`{c}`" for c in reversed(names[1:])]).rdd.glom().collect():
+            assert part == sorted(part)
+
+
 def test_candidates_share_the_vectors_of_a_fold(spark, monkeypatch):
     made = []
     monkeypatch.setattr(search, "input_stages", lambda features, scaled, stages=search.input_stages: made.append(scaled) or stages(features, scaled))
