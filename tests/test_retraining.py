@@ -93,7 +93,7 @@ def test_scoring_reads_dense_vectors_of_ordered_rows(spark):
         *[f"CAST(id % {n} = 0 AS INT) AS `type_{n}.x`" for n in range(2, 12)])
     names = rm.feature_columns(rows)
     for scaled in (False, True):
-        model = rm.fit(rows.dropna(), rm.forest_pipeline(names, scaled=scaled, params={"numTrees": 5, "maxDepth": 4}))
+        model = rm.fit(rows.where("cmc IS NOT NULL"), rm.forest_pipeline(names, scaled=scaled, params={"numTrees": 5, "maxDepth": 4}))
         scored = rm.predict(model, rows)
         assert {type(r.features).__name__ for r in scored.select("features").collect()} == {"DenseVector"}
         assert [r.asDict() for r in scored.select("meta_id", "prediction").orderBy("meta_id").collect()] == \
