@@ -77,6 +77,14 @@ def test_partitions_grow_slower_than_rows():
     assert rm.training_partitions(30_000_000) == 100
 
 
+def test_a_pass_splits_the_nodes_of_few_trees(spark):
+    """The lowest level of 100 trees would fill more than a gigabyte with statistics."""
+    memory = lambda width, **settings: rm.forest_pipeline([f"f{i}" for i in range(width)], **settings).getStages()[-1].getMaxMemoryInMB()
+    assert memory(33) == memory(33, scaled=True) == 61
+    assert memory(1000) == 448 and memory(5000) == 1024
+    assert memory(33, params={"maxMemoryInMB": 200}) == 200
+
+
 def test_like_rows_follow_each_other_in_full_partitions(spark, monkeypatch):
     rows = spark.range(600).selectExpr("id AS meta_id", "CAST(id % 6 AS INT) AS rarity_numeric", "CAST(id * 7 % 5 AS INT) AS cmc", "CAST(id % 3 = 0 AS INT) AS `type_a.b`")
     parts = lambda: rm.spread(rm.with_label(rows)).select("`type_a.b`", "cmc", "rarity_numeric", "meta_id").rdd.glom().collect()
