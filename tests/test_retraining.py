@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from raritas.ml import model as rm
@@ -95,6 +96,24 @@ def test_like_rows_follow_each_other_in_full_partitions(spark, monkeypatch):
     assert all(part == sorted(part) for part in full)
 
 
+def test_forests_read_stored_vectors(spark):
+    seen = []
+
+    class Watched(RandomForestClassifier):
+        def fit(self, rows, params=None):
+            seen.append((rows, rows.columns, rows.is_cached))
+            return super().fit(rows, params)
+
+    rows = spark.range(60).selectExpr("id AS meta_id", "CAST(id % 2 AS INT) AS rarity_numeric", "CAST(id % 2 AS DOUBLE) AS cmc", "1.0 + id % 3 AS weight")
+    for weights, columns in ({}, ["label", "features"]), ({"weightCol": "weight"}, ["label", "features", "weight"]):
+        pipeline = rm.forest_pipeline(["cmc"])
+        forest = Watched(labelCol="label", featuresCol="features", numTrees=3, seed=1, **weights)
+        model = rm.fit(rows, pipeline.setStages([*pipeline.getStages()[:-1], forest]))
+        learned, *found = seen.pop()
+        assert found == [columns, True] and not learned.is_cached
+        assert rm.predict(model, rows).where("prediction = rarity_numeric").count() == 60
+
+
 def test_scoring_reads_dense_vectors_of_ordered_rows(spark):
     rows = spark.range(0, 400, 1, 2).selectExpr(
         "id AS meta_id", "CAST(id * 7 % 5 > 2 AS INT) AS rarity_numeric", "IF(id % 50 = 0, NULL, CAST(id * 7 % 5 AS DOUBLE)) AS cmc",
