@@ -14,7 +14,7 @@ from raritas.functions.columns import (head_token_count, ordinal, release_year,
 from raritas.operators import metrics, profile
 from raritas.operators.assets import asset_manifest
 from raritas.operators.cleaning import duplicate_groups, numeric_profile, sample_rows
-from raritas.operators.features import TokenVocabulary, encode, prepare_rows
+from raritas.operators.features import TOKEN_FAMILIES, TokenVocabulary, encode, prepare_rows
 from raritas.operators.scale import min_max, standardize
 from raritas.operators.split import class_quotas, stratified_folds, stratified_split
 from raritas.operators.taxonomy import TermSets, tag_type_line, unknown_words
@@ -338,3 +338,10 @@ def test_taxonomy_documents_round_trip(spark, sf001, scratch):
     taxonomy_documents(tax).write.mode("overwrite").json(f"{scratch}/docs")
     back = read_taxonomy_documents(spark, f"{scratch}/docs")
     assert sorted(back.collect()) == sorted(tax.select("kind", "category", "term").collect())
+
+
+def test_vocabulary_reads_only_the_lists(spark):
+    """Case variants in different rows still merge under the smallest."""
+    rows = spark.createDataFrame([(["B"], ["b", "U"], [], ["x"]), (["b"], ["B"], ["Beast"], [])] * 3,
+                                 ", ".join(f"_list_{fam} array<string>" for fam, _ in TOKEN_FAMILIES))
+    assert TokenVocabulary.fit(rows).column_names == ["color_B", "color_identity_B", "color_identity_U", "type_Beast", "supertype_x"]
